@@ -157,8 +157,7 @@ def fit_preprocessor(train: DataFrame, numeric, categorical, approximate_medians
         # handleInvalid="keep" puts unseen levels in a last slot that dropLast removes,
         # so unseen levels encode as all zeros and every training level keeps its slot.
         stages.append(OneHotEncoder(inputCols=[f"{c}__i" for c in categorical],
-                                    outputCols=[f"{c}__v" for c in categorical], dropLast=True,
-                                    handleInvalid="keep"))
+                                    outputCols=[f"{c}__v" for c in categorical], dropLast=True))
         onehot_cols = [f"{c}__v" for c in categorical]
     stages.append(VectorAssembler(inputCols=[f"{c}__f" for c in spec.used_numeric] + onehot_cols,
                                   outputCol="features", handleInvalid="keep"))
