@@ -135,21 +135,19 @@ def weekly_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- panel ------------------------------------------------------------------------
 
-def panel_frame(spark: SparkSession, source_dir: str, start: dt.date = stay_ops.WINDOW_START,
-                end: dt.date = stay_ops.WINDOW_END, keep_unlabelled: bool = False,
-                keep_claim_columns: bool = False) -> DataFrame:
-    """The labelled resident-week panel as one lazy plan.
+def panel_from_tables(residents: DataFrame, vitals: DataFrame, incidents: DataFrame, injuries: DataFrame,
+                      admissions: DataFrame, transfers: DataFrame, start: dt.date = stay_ops.WINDOW_START,
+                      end: dt.date = stay_ops.WINDOW_END, keep_unlabelled: bool = False,
+                      keep_claim_columns: bool = False, vital_types=None) -> DataFrame:
+    """The labelled resident-week panel from canonical source frames, as one lazy plan.
 
     Weekly vitals and claims are computed only for weeks inside the window: the
     week range becomes a raw time filter that reaches the Parquet scans.
     """
     lo = stay_ops._first_monday_on_or_after(start)
     hi = stay_ops._last_monday_on_or_before(end)
-    residents = load_table(spark, source_dir, "residents")
     spine = stay_ops.week_spine(stay_ops.stay_windows(residents), start, end)
-    vitals = load_table(spark, source_dir, "vitals")
-    wv = vital_ops.weekly_vitals(vitals, week_range=(lo, hi))
-    incidents, injuries, admissions, transfers = _incident_inputs(spark, source_dir)
+    wv = vital_ops.weekly_vitals(vitals, types=vital_types, week_range=(lo, hi))
     enriched = claim_ops.enrich_incidents(incidents, injuries, admissions, transfers)
     wc = claim_ops.weekly_claims(enriched.where(F.col("week_start").between(F.lit(lo), F.lit(hi))))
     joined = panel_ops.assemble_panel(spine, wv, wc)
@@ -159,6 +157,16 @@ def panel_frame(spark: SparkSession, source_dir: str, start: dt.date = stay_ops.
     return labelled.drop("claim_count", "incident_type_primary")
 
 
+def panel_frame(spark: SparkSession, source_dir: str, start: dt.date = stay_ops.WINDOW_START,
+                end: dt.date = stay_ops.WINDOW_END, keep_unlabelled: bool = False,
+                keep_claim_columns: bool = False) -> DataFrame:
+    """The labelled resident-week panel built from the tables in ``source_dir``."""
+    residents = load_table(spark, source_dir, "residents")
+    vitals = load_table(spark, source_dir, "vitals")
+    return panel_from_tables(residents, vitals, *_incident_inputs(spark, source_dir), start=start, end=end,
+                             keep_unlabelled=keep_unlabelled, keep_claim_columns=keep_claim_columns)
+
+
 def build_weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled resident-week panel over the default window (2023-10-01 to 2024-12-30)."""
     return panel_frame(spark, source_dir)
