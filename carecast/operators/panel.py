@@ -20,7 +20,10 @@ def assemble_panel(spine: DataFrame, weekly_vitals: DataFrame, weekly_claims: Da
     claims = weekly_claims.select("resident_id", "week_start", "claim_count", "incident_type_primary")
     joined = (spine.join(weekly_vitals, ["resident_id", "week_start"], "left")
               .join(claims, ["resident_id", "week_start"], "left"))
-    return joined.fillna({"claim_count": 0, "incident_type_primary": NO_CLAIM})
+    spine_cols = [c for c in spine.columns]
+    vital_cols = [c for c in weekly_vitals.columns if c not in ("resident_id", "week_start")]
+    ordered = joined.select(*spine_cols, *vital_cols, "claim_count", "incident_type_primary")
+    return ordered.fillna({"claim_count": 0, "incident_type_primary": NO_CLAIM})
 
 
 def next_week_targets(panel: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
