@@ -14,6 +14,11 @@ _EDGE_SPACE = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 # A decimal numeral: optional sign, digits with an optional point (digits on at
 # least one side), optional exponent.  Words such as NaN or inf are rejected.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_NUMERAL = f"^{SPACE_CLASS}*({_NUMBER}){SPACE_CLASS}*$"
+_INNER_TEXT = f"(?s)^{SPACE_CLASS}*(.*?){SPACE_CLASS}*$"
+_HAS_TEXT = "[^" + SPACE_CLASS[1:]  # any character that is not white space
+_COMPLETE = f"(?i)^{SPACE_CLASS}*complete{SPACE_CLASS}*$"
 
 
 def _col(c) -> Column:
@@ -26,23 +31,28 @@ def strip_space(c) -> Column:
 
 
 def clean_label(c, default: str = "Unknown") -> Column:
-    """Stripped label; null or empty after stripping becomes ``default``."""
-    stripped = strip_space(c)
-    return F.when(stripped.isNull() | (stripped == ""), F.lit(default)).otherwise(stripped)
+    """Stripped label; null or empty after stripping becomes ``default``.
+
+    One anchored extraction strips and tests for emptiness in a single regex pass:
+    group 1 is empty exactly when nothing but white space remains.
+    """
+    col = _col(c)
+    inner = F.regexp_extract(col, _INNER_TEXT, 1)
+    return F.when(col.isNull() | ~col.rlike(_HAS_TEXT), F.lit(default)).otherwise(inner)
 
 
 def parse_decimal(c) -> Column:
     """Text to double when it is a plain decimal numeral after stripping, else null.
 
-    Numeric input columns pass through with NaN turned into null, so that means
-    skip them as missing values.
+    A single anchored regex both strips the white space and validates the numeral;
+    anything else extracts as the empty string, which parses as null.  Numeric
+    input columns pass through with NaN turned into null, so that means skip them
+    as missing values.
     """
     col = _col(c)
-    stripped = strip_space(col.cast("string"))
-    parsed = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
-    return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
+    return F.regexp_extract(col.cast("string"), _NUMERAL, 1).try_cast("double")
 
 
 def is_complete_status(c) -> Column:
     """1 when the stripped, lower-cased status equals ``complete``; else 0 (null included)."""
-    return F.coalesce((F.lower(strip_space(c)) == "complete").cast("tinyint"), F.lit(0).cast("tinyint"))
+    return F.coalesce(_col(c).rlike(_COMPLETE).cast("tinyint"), F.lit(0).cast("tinyint"))

@@ -73,7 +73,8 @@ def enrich_incidents(incidents: DataFrame, injuries: DataFrame, admissions: Data
     """Every usable incident row with its cleaned type, week, injury count and
     hospital links; each incident is a claim."""
     base = valid_incidents(incidents)
-    inj = injury_counts(base, injuries)
+    inj = (injuries.where(F.col("incident_id").isNotNull()).groupBy("incident_id")
+           .agg(F.countDistinct("injury_id").alias("injury_count")))
     adm = interval_links(base, admissions, "admission_id", "admission_count", "first_admission_at")
     trf = interval_links(base, transfers, "transfer_id", "transfer_count", "first_transfer_at")
     joined = (base.join(inj, "incident_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecast.functions.calendar import week_start
-from carecast.functions.text import DECIMAL_PATTERN, parse_decimal, strip_space
+from carecast.functions.text import parse_decimal
 
 # Vital types in their customary report order; other types found in the data follow
 # in code-point order.
@@ -83,8 +83,7 @@ def weekly_vitals(vitals: DataFrame, types=None, week_range=None) -> DataFrame:
 
 def vital_value_status(vitals: DataFrame) -> DataFrame:
     """Each vitals row with the first reason the weekly features cannot use it (or null)."""
-    stripped = strip_space(F.col("value"))
-    bad_value = F.col("value").isNull() | ~stripped.rlike(DECIMAL_PATTERN)
+    bad_value = parse_decimal("value").isNull()
     reason = (F.when(F.col("resident_id").isNull(), F.lit("missing_resident"))
               .when(F.col("measured_at").isNull(), F.lit("missing_time"))
               .when(F.col("vital_type").isNull(), F.lit("missing_type"))

@@ -272,6 +272,10 @@ def claim_model_leaderboard(spark: SparkSession, source_dir: str, main: str = "b
     """Main, logistic and prior claim models on val and test, best average precision first."""
     md = model_data(spark, source_dir)
     main_rows, thr = _main_claim_predictions(md, main)
+    return _claim_board(md, main_rows, thr)
+
+
+def _claim_board(md: ModelData, main_rows: DataFrame, thr: float) -> DataFrame:
     logit = _claim_scores(md, models.fit_claim_logit(md.rows("train"), TARGET), "p_claim_pred")
     prior_p = models.prior_claim_probability(md.rows("train"), TARGET)
     prior = md.rows(EVAL_SPLITS).select(*KEYS, "split", TARGET, F.lit(prior_p).alias("p_claim_pred"))
@@ -295,7 +299,10 @@ def _type_rows_from_prior(md: ModelData):
 def type_model_leaderboard(spark: SparkSession, source_dir: str, main: str = "forest") -> DataFrame:
     """Main, logistic and prior claim-type models on true-claim val and test weeks,
     best macro F1 first."""
-    md = model_data(spark, source_dir)
+    return _type_board(model_data(spark, source_dir), main)
+
+
+def _type_board(md: ModelData, main: str) -> DataFrame:
     frames = []
     for name, model in (("main", fit_type_main(md, main)),
                         ("logit_balanced", models.fit_type_logit(md.rows("train", positive=True),
@@ -455,3 +462,38 @@ def claim_type_log_loss(spark: SparkSession, source_dir: str) -> DataFrame:
                         prior_rows.withColumn("model", F.lit("prior")).select("split", "model", TYPE_TARGET, "p_type")])
     rows = scored.groupBy("split", "model").agg(F.count(F.lit(1)).alias("rows"))
     return metrics.log_loss(scored, md.type_labels, TYPE_TARGET, "p_type", ["split", "model"]).join(rows, ["split", "model"])
+
+
+def model_comparison_job(spark: SparkSession, panel_path: str, out_dir: str, claim_main: str = "boosted",
+                         type_main: str = "forest") -> tuple:
+    """Compare main, logistic and prior models of both stages on a written panel.
+
+    Writes ``{split}_claim_predictions`` and ``{split}_claim_type_predictions``
+    (main models) and the ``metrics_claim`` and ``metrics_claim_type`` tables to
+    ``out_dir``; returns the two metrics tables.
+    """
+    md = model_data_from_table(spark, panel_path)
+    try:
+        claims, thr = _main_claim_predictions(md, claim_main)
+        types = _main_type_predictions(md, type_main)
+        for s in EVAL_SPLITS:
+            claims.where(F.col("split") == s).drop("split").write.mode("overwrite") \
+                .parquet(f"{out_dir}/{s}_claim_predictions")
+            part = types.where(F.col("split") == s).drop("split")
+            if not part.isEmpty():
+                part.write.mode("overwrite").parquet(f"{out_dir}/{s}_claim_type_predictions")
+        claim_board = _claim_board(md, claims, thr)
+        type_board = _type_board(md, type_main)
+        claim_board.write.mode("overwrite").parquet(f"{out_dir}/metrics_claim")
+        type_board.write.mode("overwrite").parquet(f"{out_dir}/metrics_claim_type")
+    finally:
+        md.release()
+    return spark.read.parquet(f"{out_dir}/metrics_claim"), spark.read.parquet(f"{out_dir}/metrics_claim_type")
+
+
+def score_latest_job(spark: SparkSession, source_dir: str, bundle_path: str, out_path: str) -> DataFrame:
+    """Score each resident's newest week with a saved bundle and write the predictions."""
+    bundle = bundles.load_bundle(spark, bundle_path)
+    newest = latest_weeks(panel_frame(spark, source_dir, keep_unlabelled=True)).drop(TARGET, TYPE_TARGET)
+    bundles.score(bundle, newest).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
