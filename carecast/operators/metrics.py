@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 SCORE_BUCKETS = 1024
 
 
+ALL = "_all"
+
+
+def _keyed(df: DataFrame, by):
+    """Group columns for ``df``: ``by`` itself, or a constant key for one overall group.
+
+    With a constant key the small per-group tables join back by key like any other
+    grouping, and Spark sizes those joins at run time."""
+    by = list(by)
+    return (df, by) if by else (df.withColumn(ALL, F.lit(1)), [ALL])
+
+
 def _div(num, den):
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
 
@@ -22,7 +34,7 @@ def _div(num, den):
 def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
     """Per group and distinct score: ``pos``, ``neg``, cumulative ``tp`` and ``fp``
     at threshold ``>= score``, and the group totals ``P`` and ``N``."""
-    by = list(by)
+    scored, by = _keyed(scored, by)
     y = F.col(label)
     per_score = (scored.where(F.col(score).isNotNull() & y.isNotNull())
                  .groupBy(*by, F.col(score).alias("score"))
@@ -35,8 +47,7 @@ def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
     bucket = F.when(width > 0, F.least(
         F.floor((F.col("_hi") - F.col("score")) / width * SCORE_BUCKETS),
         F.lit(SCORE_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    bucketed = (per_score.join(stats, by, "inner") if by else per_score.crossJoin(stats)) \
-        .withColumn("_bucket", bucket)
+    bucketed = per_score.join(stats, by, "inner").withColumn("_bucket", bucket)
     totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket",
@@ -56,7 +67,7 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by=()) -> DataFra
     ROC AUC is null when a group lacks either class; average precision is null
     without positives.
     """
-    by = list(by)
+    scored, by = _keyed(scored, by)
     curve = score_curve(scored, label, score, by)
     above = F.col("tp") - F.col("pos")  # positives scored strictly higher
     auc_terms = F.col("neg") * (above + F.col("pos") / 2.0)
@@ -65,7 +76,7 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by=()) -> DataFra
            .agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                 F.sum(auc_terms).alias("_auc"), F.sum(ap_terms).alias("_ap")))
     return out.select(
-        *by, F.col("positives").cast("long").alias("positives"),
+        *[b for b in by if b != ALL], F.col("positives").cast("long").alias("positives"),
         F.col("negatives").cast("long").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_auc") / (F.col("positives") * F.col("negatives")).cast("double")).alias("roc_auc"),
@@ -89,14 +100,13 @@ def binary_metrics(scored: DataFrame, label: str, score: str, threshold=0.5, by=
     ``threshold`` is a number or a column name holding each row's threshold.
     Zero denominators give 0, except for the ranking metrics.
     """
-    by = list(by)
+    scored, by = _keyed(scored, by)
     thr = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     flagged = scored.withColumn("_flag", (F.col(score) >= thr).cast("int")).withColumn("_thr", thr)
     counts = confusion_counts(flagged, label, "_flag", by).join(
-        flagged.groupBy(*by).agg(F.max("_thr").alias("threshold")), by, "inner") if by else \
-        confusion_counts(flagged, label, "_flag").crossJoin(flagged.agg(F.max("_thr").alias("threshold")))
+        flagged.groupBy(*by).agg(F.max("_thr").alias("threshold")), by, "inner")
     ranks = ranking_metrics(scored, label, score, by)
-    joined = counts.join(ranks, by, "left") if by else counts.crossJoin(ranks)
+    joined = counts.join(ranks, by, "left")
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
     precision = _div(tp, tp + fp)
@@ -107,7 +117,7 @@ def binary_metrics(scored: DataFrame, label: str, score: str, threshold=0.5, by=
                 .when(has_neg, tnr).otherwise(F.lit(0.0)))
     mcc_den = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
     return joined.select(
-        *by, F.col("threshold").cast("double").alias("threshold"),
+        *[b for b in by if b != ALL], F.col("threshold").cast("double").alias("threshold"),
         _div(tp + fn, n).alias("prevalence"), "roc_auc",
         F.col("average_precision").alias("pr_auc"),
         _div(2 * precision * recall, precision + recall).alias("f1"),

@@ -95,19 +95,22 @@ def hour_profile(spark: SparkSession, df: DataFrame, ts: str) -> DataFrame:
 
 def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame:
     """Equal-width histogram per group: ``bin`` 1..bins, ``lower``, ``upper``, ``rows``."""
-    by = list(by)
+    keyed = list(by) or ["_all"]
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    src = df if by else df.withColumn("_all", F.lit(1))
+    vals = src.select(*keyed, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    stats = vals.groupBy(*keyed).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     const = F.col("_min") == F.col("_max")
-    stats = stats.select(*by, F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
+    stats = stats.select(*keyed, F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                          F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo"))
-    joined = vals.join(stats, by, "inner") if by else vals.crossJoin(stats)
+    # stats holds one row per group; Spark broadcasts it once its size is known
+    joined = vals.join(stats, keyed, "inner")
     idx = F.least(F.floor((F.col("_v") - F.col("_lo")) * bins / width) + 1, F.lit(bins)).cast("int")
-    counts = joined.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
-    grid = stats.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    keys = by + ["bin"]
+    counts = joined.groupBy(*keyed, idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    grid = stats.select(*keyed, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    keys = keyed + ["bin"]
+    by = list(by)
     return (grid.join(counts, keys, "left")
             .select(*by, F.col("bin").cast("int").alias("bin"),
                     (F.col("_lo") + (F.col("bin") - 1) * width / bins).alias("lower"),
