@@ -93,6 +93,26 @@ def hour_profile(spark: SparkSession, df: DataFrame, ts: str) -> DataFrame:
             .select("hour", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
+def _edge(i, lo: str, hi: str, bins: int) -> Column:
+    """Edge ``i`` of ``bins`` equal-width bins: lo + i * step, the last edge exactly hi."""
+    step = (F.col(hi) - F.col(lo)) / bins
+    return F.when(i >= bins, F.col(hi)).otherwise(F.col(lo) + i * step)
+
+
+def bin_index(value: str, lo: str, hi: str, bins: int) -> Column:
+    """1-based bin of ``value``: left-closed bins, the last also closed on the right.
+
+    The first guess from the scaled offset is corrected against the exact edges,
+    so a value that lands on an edge after rounding goes to the bin the edges say.
+    """
+    v = F.col(value)
+    guess = F.floor((v - F.col(lo)) * (F.lit(float(bins)) / (F.col(hi) - F.col(lo)))).cast("int")
+    i0 = F.when(guess >= bins, F.lit(bins - 1)).otherwise(guess)
+    i1 = F.when(v < _edge(i0, lo, hi, bins), i0 - 1).otherwise(i0)
+    i2 = F.when((v >= _edge(i1 + 1, lo, hi, bins)) & (i1 != bins - 1), i1 + 1).otherwise(i1)
+    return (i2 + 1).cast("int")
+
+
 def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame:
     """Equal-width histogram per group: ``bin`` 1..bins, ``lower``, ``upper``, ``rows``."""
     keyed = list(by) or ["_all"]
@@ -106,16 +126,15 @@ def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame
     width = (F.col("_hi") - F.col("_lo"))
     # stats holds one row per group; Spark broadcasts it once its size is known
     joined = vals.join(stats, keyed, "inner")
-    idx = F.least(F.floor((F.col("_v") - F.col("_lo")) * bins / width) + 1, F.lit(bins)).cast("int")
-    counts = joined.groupBy(*keyed, idx.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = joined.groupBy(*keyed, bin_index("_v", "_lo", "_hi", bins).alias("bin")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
     grid = stats.select(*keyed, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     keys = keyed + ["bin"]
     by = list(by)
     return (grid.join(counts, keys, "left")
             .select(*by, F.col("bin").cast("int").alias("bin"),
-                    (F.col("_lo") + (F.col("bin") - 1) * width / bins).alias("lower"),
-                    F.when(F.col("bin") == bins, F.col("_hi"))
-                    .otherwise(F.col("_lo") + F.col("bin") * width / bins).alias("upper"),
+                    _edge(F.col("bin") - 1, "_lo", "_hi", bins).alias("lower"),
+                    _edge(F.col("bin"), "_lo", "_hi", bins).alias("upper"),
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 

@@ -169,16 +169,23 @@ SELECT hour, coalesce(rows, 0) AS rows FROM h LEFT JOIN c USING (hour)
 def _hist_sql(values_sql: str, bins: int, by: str | None = None) -> str:
     g = f"{by}, " if by else ""
     j = f"USING ({by})" if by else "ON true"
+
+    def edge(i):
+        return f"(CASE WHEN {i} >= {bins} THEN hi ELSE lo + ({i}) * ((hi - lo) / {bins}) END)"
+
     return f"""
 WITH v AS ({values_sql}),
 s AS (SELECT {g}CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
       FROM v WHERE x IS NOT NULL AND NOT isnan(x) {'GROUP BY ' + by if by else ''}),
-b AS (SELECT {g}least(floor((x - lo) * {bins} / (hi - lo)) + 1, {bins}) AS bin, count(*) AS rows
-      FROM v JOIN s {j} WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY ALL),
+g0 AS (SELECT {g}x, lo, hi, CAST(floor((x - lo) * ({bins}.0 / (hi - lo))) AS BIGINT) AS guess
+       FROM v JOIN s {j} WHERE x IS NOT NULL AND NOT isnan(x)),
+g1 AS (SELECT *, CASE WHEN guess >= {bins} THEN {bins - 1} ELSE guess END AS i0 FROM g0),
+g2 AS (SELECT *, CASE WHEN x < {edge('i0')} THEN i0 - 1 ELSE i0 END AS i1 FROM g1),
+g3 AS (SELECT *, CASE WHEN x >= {edge('i1 + 1')} AND i1 <> {bins - 1} THEN i1 + 1 ELSE i1 END AS i2 FROM g2),
+b AS (SELECT {g}i2 + 1 AS bin, count(*) AS rows FROM g3 GROUP BY ALL),
 grid AS (SELECT {g}lo, hi, CAST(range AS INTEGER) AS bin FROM s CROSS JOIN range(1, {bins + 1}))
-SELECT {'grid.' + by + ', ' if by else ''}grid.bin, lo + (grid.bin - 1) * (hi - lo) / {bins} AS lower,
-       CASE WHEN grid.bin = {bins} THEN hi ELSE lo + grid.bin * (hi - lo) / {bins} END AS upper,
+SELECT {'grid.' + by + ', ' if by else ''}grid.bin, {edge('grid.bin - 1')} AS lower, {edge('grid.bin')} AS upper,
        coalesce(b.rows, 0) AS rows
 FROM grid LEFT JOIN b ON grid.bin = b.bin {('AND grid.' + by + ' = b.' + by) if by else ''}
 """
