@@ -24,7 +24,7 @@ from carecast.operators.panel import TARGET, TYPE_TARGET, latest_weeks
 from carecast.operators.profile import union_all
 from carecast.plans import bundle as bundles
 from carecast.plans.panel import panel_frame
-from carecast.session import checkpoint_dir
+from carecast.session import checkpoint_dir, checkpointed
 
 KEYS = ("resident_id", "week_start")
 EVAL_SPLITS = ("val", "test")
@@ -47,7 +47,7 @@ class ModelData:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return fx.with_split(self.panel_in, self.weeks).checkpoint(eager=True)
+        return checkpointed(fx.with_split(self.panel_in, self.weeks))
 
     @cached_property
     def columns(self) -> tuple:

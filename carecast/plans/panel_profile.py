@@ -12,13 +12,14 @@ from carecast.operators import profile
 from carecast.operators.panel import TARGET, TYPE_TARGET
 from carecast.plans import sqlparts as q
 from carecast.plans.panel import panel_frame
+from carecast.session import checkpointed
 
 TARGETS = (TARGET, TYPE_TARGET)
 
 
 def _panel(spark, source_dir, reuse: bool = False) -> DataFrame:
     panel = panel_frame(spark, source_dir)
-    return panel.checkpoint(eager=True) if reuse else panel
+    return checkpointed(panel) if reuse else panel
 
 
 def panel_target_overview(spark: SparkSession, source_dir: str) -> DataFrame:

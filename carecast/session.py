@@ -49,12 +49,21 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     When the setting is absent (local runs and tests) a folder is created under
     ``fallback`` (or a fresh temporary folder) and registered with the session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
     base = fallback or tempfile.mkdtemp(prefix="carecast-ckpt-")
     os.makedirs(base, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir() or base
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the session's checkpoint folder, cutting its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
