@@ -30,6 +30,17 @@ def weekly_adl_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return adl.weekly_assessments(adl.pivot_assessments(daily, pairs))
 
 
+def adl_panel_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labelled panel with each week's assessment features (weekly means of the
+    daily metrics per activity and category), so functional decline can feed the
+    claim models; weeks without assessments have nulls."""
+    from carecast.plans.panel import panel_frame
+
+    panel = panel_frame(spark, source_dir)
+    weekly = weekly_adl_features(spark, source_dir)
+    return panel.join(weekly, ["resident_id", "week_start"], "left")
+
+
 def resident_day_lookup(spark: SparkSession, source_dir: str, resident_id: str | None = None,
                         day: dt.date | None = None, limit: int = 5) -> DataFrame:
     """The first ``limit`` vitals rows of one resident on one day, in time order.

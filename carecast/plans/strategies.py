@@ -109,18 +109,33 @@ def distinct_scored_observations(spark: SparkSession, source_dir: str) -> DataFr
 def incident_cost_by_facility_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incident volume and assumed claim cost per facility and calendar month; each
     incident id counts once, as its latest report."""
-    inc = load_table(spark, source_dir, "incidents").where(
-        F.col("incident_id").isNotNull() & F.col("occurred_at").isNotNull())
-    latest = Window.partitionBy("incident_id").orderBy(
-        F.col("reported_at").desc_nulls_last(), F.col("incident_type").asc_nulls_last())
-    one = (inc.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-           .withColumn("_type", normalize_claim_type("incident_type")))
+    one = _latest_reports(spark, source_dir).withColumn("_type", normalize_claim_type("incident_type"))
     return (one.groupBy("facility_id", F.trunc(F.to_date("occurred_at"), "month").alias("month_start"))
             .agg(F.countDistinct("incident_id").alias("incidents"),
                  F.sum(claim_cost("_type")).alias("claim_cost"),
                  F.count(F.when(F.col("_type") == RTH_TYPE, 1)).alias("rth_incidents")))
 
 
+def _latest_reports(spark, source_dir):
+    inc = load_table(spark, source_dir, "incidents").where(
+        F.col("incident_id").isNotNull() & F.col("occurred_at").isNotNull())
+    latest = Window.partitionBy("incident_id").orderBy(
+        F.col("reported_at").desc_nulls_last(), F.col("incident_type").asc_nulls_last())
+    return inc.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
+
+
+def facility_claim_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each canonical claim type among a facility's incidents per calendar
+    quarter (each incident id once, as its latest report), to compare risk profiles."""
+    one = _latest_reports(spark, source_dir).withColumn("claim_type", normalize_claim_type("incident_type"))
+    counts = (one.groupBy("facility_id", F.trunc(F.to_date("occurred_at"), "quarter").alias("quarter_start"),
+                          "claim_type")
+              .agg(F.count(F.lit(1)).alias("incidents")))
+    # the share window runs over the aggregated (facility, quarter, type) table
+    total = F.sum("incidents").over(Window.partitionBy("facility_id", "quarter_start"))
+    return counts.withColumn("share", F.col("incidents") / total)
+
+
 def tune_claim_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per strategy, the grid threshold with the best validation F1."""
     val = predictions(spark, source_dir).where(F.col("split") == "val")
@@ -356,3 +371,15 @@ SELECT strategy, split, CAST(sum(support) AS BIGINT) AS rows, sum(tp) / sum(supp
        avg(f1) AS f1_macro, sum(f1 * support) / sum(support) AS f1_weighted
 FROM f GROUP BY ALL
 """
+
+FACILITY_CLAIM_TYPE_MIX_SQL = f"""
+WITH one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id
+                                 ORDER BY reported_at DESC NULLS LAST, incident_type ASC NULLS LAST) AS r
+    FROM incidents WHERE incident_id IS NOT NULL AND occurred_at IS NOT NULL) WHERE r = 1),
+c AS (SELECT facility_id, CAST(date_trunc('quarter', occurred_at) AS DATE) AS quarter_start,
+             {q.claim_type('incident_type')} AS claim_type, count(*) AS incidents
+      FROM one GROUP BY ALL)
+SELECT *, incidents / sum(incidents) OVER (PARTITION BY facility_id, quarter_start) AS share FROM c
+"""

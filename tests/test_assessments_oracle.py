@@ -29,3 +29,10 @@ def test_weekly_adl_features_flag_becomes_share(spark, sf_dir):
     for row in wide.select(*flags).collect():
         for v in row:
             assert v is None or 0.0 <= v <= 1.0
+
+
+def test_adl_panel_features_keep_panel_rows(spark, sf_dir):
+    from carecast.plans.panel import build_weekly_panel
+    joined = A.adl_panel_features(spark, sf_dir)
+    assert joined.count() == build_weekly_panel(spark, sf_dir).count()
+    assert any(c.startswith("response_mean__") for c in joined.columns)

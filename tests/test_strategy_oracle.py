@@ -23,6 +23,7 @@ CASES = [
     (S.binary_metrics_by_strategy, S.BINARY_METRICS_BY_STRATEGY_SQL),
     (S.claim_type_metrics_by_strategy, S.CLAIM_TYPE_METRICS_BY_STRATEGY_SQL),
     (S.strategy_confusion_counts, S.STRATEGY_CONFUSION_COUNTS_SQL),
+    (S.facility_claim_type_mix, S.FACILITY_CLAIM_TYPE_MIX_SQL),
 ]
 
 
