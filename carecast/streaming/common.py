@@ -12,10 +12,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite only the partitions of ``path`` present in ``df`` (by ``column``)."""
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite only the partitions of ``path`` present in ``df`` (by ``columns``)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+     .partitionBy(*columns).parquet(path))
+
+
+def write_keyed_batch(df: DataFrame, root: str, key: str, batch_id: int) -> None:
+    """Store one batch partitioned by ``key`` and the batch id.
+
+    Later reads that join on ``key`` prune to the touched partitions, and re-running
+    the batch replaces exactly the partitions it wrote before."""
+    from pyspark.sql import functions as F
+
+    replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), root, key, "batch_id")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:

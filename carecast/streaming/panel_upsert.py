@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecast.operators.stays import WINDOW_END, WINDOW_START
-from carecast.operators.vitals import discover_vital_types
+from carecast.operators.vitals import DIASTOLIC, discover_vital_types, order_vital_types
 from carecast.sources.tables import TABLE_SPECS, load_table, resolve_columns
-from carecast.streaming.common import path_exists, replace_partitions, write_batch
+from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
 
 DEFAULT_BUCKETS = 64
 
@@ -52,23 +52,28 @@ class PanelStore:
 
         vit = resolve_columns(vitals, TABLE_SPECS["vitals"], "vitals")
         inc = resolve_columns(incidents, TABLE_SPECS["incidents"], "incidents")
-        write_batch(vit, self.vitals_path, batch_id)
-        write_batch(inc, self.incidents_path, batch_id)
-        all_vitals = self.spark.read.parquet(self.vitals_path).drop("batch_id")
-        all_incidents = self.spark.read.parquet(self.incidents_path).drop("batch_id")
-        touched = (vit.select("resident_id").unionByName(inc.select("resident_id"))
-                   .where(F.col("resident_id").isNotNull())
-                   .select(resident_bucket(buckets=self.buckets).alias("bucket")).distinct())
+        bucket = resident_bucket(buckets=self.buckets).alias("bucket")
+        write_keyed_batch(vit.withColumn("bucket", bucket), self.vitals_path, "bucket", batch_id)
+        write_keyed_batch(inc.withColumn("bucket", bucket), self.incidents_path, "bucket", batch_id)
+        stored_vitals = self.spark.read.parquet(self.vitals_path)
+        stored_incidents = self.spark.read.parquet(self.incidents_path)
+        touched = (stored_vitals.where(F.col("batch_id") == batch_id).select("bucket")
+                   .unionByName(stored_incidents.where(F.col("batch_id") == batch_id).select("bucket"))
+                   .distinct())
 
         def in_touched(df):
-            return df.withColumn("bucket", resident_bucket(buckets=self.buckets)) \
-                .join(touched, "bucket", "left_semi").drop("bucket")
+            # a semi-join on the partition column: only touched buckets are read
+            return df.join(touched, "bucket", "left_semi").drop("bucket", "batch_id")
+
+        touched_vitals = in_touched(stored_vitals)
 
         residents = load_table(self.spark, self.static_dir, "residents")
         static = [load_table(self.spark, self.static_dir, n)
                   for n in ("injuries", "hospital_admissions", "hospital_transfers")]
-        types = discover_vital_types(all_vitals)
-        rebuilt = panel_from_tables(residents, in_touched(all_vitals), in_touched(all_incidents), static[0],
+        # vital types of the touched residents; other buckets may lack some type
+        # columns, which read back as nulls
+        types = discover_vital_types(touched_vitals)
+        rebuilt = panel_from_tables(residents, touched_vitals, in_touched(stored_incidents), static[0],
                                     static[1], static[2], start=self.start, end=self.end, vital_types=types)
         # The stay cutoff is computed over the whole enrolment table before the
         # bucket filter, so rebuilt residents see the same windows as a full build.
@@ -80,5 +85,11 @@ class PanelStore:
         return True
 
     def result(self) -> DataFrame:
-        """The stored panel (columns of types never seen are absent)."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.panel_path).drop("bucket")
+        """The stored panel in panel column order (types never seen are absent)."""
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.panel_path).drop("bucket")
+        types = order_vital_types([c[:-5] for c in stored.columns
+                                   if c.endswith("_mean") and c != f"{DIASTOLIC}_mean"])
+        vital_cols = [f"{t}_{s}" for t in types for s in ("mean", "std")] + [f"{DIASTOLIC}_mean"]
+        head = ["resident_id", "facility_id", "week_start", "week_end", "resident_age"]
+        tail = [c for c in stored.columns if c not in set(head) | set(vital_cols)]
+        return stored.select(*head, *vital_cols, *tail)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carecast.functions.calendar import week_start
 from carecast.operators.vitals import DIASTOLIC, order_vital_types, usable_vitals
 from carecast.sources.tables import TABLE_SPECS, resolve_columns
-from carecast.streaming.common import path_exists, replace_partitions, write_batch
+from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
 
 TIME_KEYS = ["resident_id", "week_start", "measured_at"]
 
@@ -63,7 +63,7 @@ def weekly_wide(long: DataFrame, types=None) -> DataFrame:
 
 
 class WeeklyVitalsStore:
-    """Stored weekly vitals under ``root``: ``partials/`` per batch, ``weekly/`` by week."""
+    """Stored weekly vitals under ``root``: ``partials/`` by week and batch, ``weekly/`` by week."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -73,7 +73,7 @@ class WeeklyVitalsStore:
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw vitals rows in; safe to repeat for the same id."""
         batch = resolve_columns(raw_batch, TABLE_SPECS["vitals"], "vitals")
-        write_batch(vitals_partials(batch), self.partials_path, batch_id)
+        write_keyed_batch(vitals_partials(batch), self.partials_path, "week_start", batch_id)
         partials = self.spark.read.parquet(self.partials_path)
         touched = partials.where(F.col("batch_id") == batch_id).select("week_start").distinct()
         affected = partials.join(touched, "week_start", "left_semi").drop("batch_id")

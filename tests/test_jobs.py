@@ -74,3 +74,17 @@ def test_costing_needs_two_strategies(spark, sf_dir, tmp_path):
 def test_load_table_keeps_declared_schema(spark, sf_dir):
     df = load_table(spark, sf_dir, "hospital_admissions")
     assert df.columns == ["admission_id", "resident_id", "facility_id", "effective_date", "ineffective_date"]
+
+
+def test_validate_job_splits_rows(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "checked")
+    panel.validate_job(spark, sf_dir, out)
+    n_vitals = spark.read.parquet(f"{sf_dir}/vitals.parquet").count()
+    clean = spark.read.parquet(f"{out}/vitals_clean").count()
+    bad = spark.read.parquet(f"{out}/vitals_quarantine")
+    assert clean + bad.count() == n_vitals
+    assert bad.count() == panel.validate_vitals(spark, sf_dir).count()
+    n_inc = spark.read.parquet(f"{sf_dir}/incidents.parquet").count()
+    assert (spark.read.parquet(f"{out}/incidents_clean").count()
+            + spark.read.parquet(f"{out}/incidents_quarantine").count()) == n_inc
+    assert spark.read.parquet(f"{out}/stays_quarantine").count() == panel.validate_stays(spark, sf_dir).count()
