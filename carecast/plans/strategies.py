@@ -3,8 +3,6 @@ savings, threshold tuning and per-strategy evaluation."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -12,7 +10,7 @@ from pyspark.sql import Window
 from carecast.functions.claims import RTH_TYPE, claim_cost, normalize_claim_type
 from carecast.operators import costing, metrics
 from carecast.plans import sqlparts as q
-from carecast.sources.tables import load_table, read_table, write_table
+from carecast.sources.tables import load_table, path_exists, read_table, write_table
 
 BY = ("strategy", "split")
 
@@ -68,7 +66,8 @@ def load_strategy_predictions(spark: SparkSession, folder: str) -> DataFrame:
     column name.
     """
     def exists(name):
-        return os.path.exists(os.path.join(folder, name)) or os.path.exists(os.path.join(folder, f"{name}.parquet"))
+        base = folder.rstrip("/")
+        return path_exists(spark, f"{base}/{name}") or path_exists(spark, f"{base}/{name}.parquet")
 
     splits = ("val", "test")
     if all(exists(f"{s}_business_predictions") for s in splits):

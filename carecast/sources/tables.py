@@ -10,7 +10,6 @@ becoming null.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,17 +103,24 @@ _SPARK_TYPES = {
 }
 
 
-def table_path(source_dir: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Location of table ``name``: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
     candidate = f"{source_dir.rstrip('/')}/{name}.parquet"
-    if "://" in source_dir or os.path.exists(candidate):
+    if path_exists(spark, candidate):
         return candidate
     return f"{source_dir.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, columns=None) -> DataFrame:
     """Scan one Parquet table, optionally projected to ``columns``."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(spark, source_dir, name))
     return df.select(*columns) if columns else df
 
 
