@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from carecast.functions.calendar import week_start
 from carecast.operators.claims import enrich_incidents, valid_incidents, weekly_claims
 from carecast.sources.tables import TABLE_SPECS, load_table, resolve_columns
-from carecast.streaming.common import path_exists, replace_partitions, write_batch
+from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
 
 
 class WeeklyClaimsStore:
-    """Stored weekly claims under ``root``: ``reports/`` per batch, ``weekly/`` by week."""
+    """Stored weekly claims under ``root``: ``reports/`` by week and batch, ``weekly/`` by week."""
 
     def __init__(self, spark: SparkSession, root: str, static_dir: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -34,15 +34,17 @@ class WeeklyClaimsStore:
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw incident reports in; safe to repeat for the same id."""
         batch = valid_incidents(resolve_columns(raw_batch, TABLE_SPECS["incidents"], "incidents"))
-        write_batch(batch, self.reports_path, batch_id)
+        write_keyed_batch(batch.withColumn("week_start", week_start("occurred_at")), self.reports_path,
+                          "week_start", batch_id)
         reports = self.spark.read.parquet(self.reports_path)
-        new = reports.where(F.col("batch_id") == batch_id)
-        reports = reports.drop("batch_id").withColumn("week_start", week_start("occurred_at"))
-        same_ids = reports.join(new.select("incident_id").distinct(), "incident_id", "left_semi")
-        weeks = same_ids.select("week_start").distinct()
+        new_ids = reports.where(F.col("batch_id") == batch_id).select("incident_id").distinct()
+        # weeks of every stored report sharing an id with this batch
+        weeks = reports.join(new_ids, "incident_id", "left_semi").select("week_start").distinct()
+        # a semi-join on the partition column: only those weeks are read
         in_weeks = reports.join(weeks, "week_start", "left_semi")
-        related = reports.join(in_weeks.select("incident_id").distinct(), "incident_id", "left_semi")
-        enriched = enrich_incidents(related.drop("week_start"), *self._static())
+        related = reports.join(in_weeks.select("incident_id").distinct(), "incident_id", "left_semi") \
+            .drop("batch_id", "week_start")
+        enriched = enrich_incidents(related, *self._static())
         updated = weekly_claims(enriched.join(weeks, "week_start", "left_semi"))
         replace_partitions(updated, self.weekly_path, "week_start")
 
