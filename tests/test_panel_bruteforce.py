@@ -139,3 +139,13 @@ def test_training_statistics(spark, sf_dir, split_frame):
     assert prior[("type", best)][1] is True
     idx = {r["label"]: r["index"] for r in M.claim_type_label_index(spark, sf_dir).collect()}
     assert idx == {lab: i for i, lab in enumerate(sorted(pos.index))}
+
+
+def test_latest_weeks_complete_the_labelled_panel(spark, sf_dir, frame):
+    from carecast.operators.panel import latest_weeks
+    full = panel_frame(spark, sf_dir, keep_unlabelled=True).toPandas()
+    newest = latest_weeks(panel_frame(spark, sf_dir, keep_unlabelled=True)).toPandas()
+    assert len(frame) + len(newest) == len(full)
+    last = full.groupby("resident_id")["week_start"].max()
+    assert (newest["week_start"] == newest["resident_id"].map(last)).all()
+    assert set(newest["resident_id"]) == set(full["resident_id"])
