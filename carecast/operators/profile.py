@@ -114,23 +114,29 @@ def bin_index(value: str, lo: str, hi: str, bins: int) -> Column:
 
 
 def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame:
-    """Equal-width histogram per group: ``bin`` 1..bins, ``lower``, ``upper``, ``rows``."""
-    keyed = list(by) or ["_all"]
+    """Equal-width histogram per group: ``bin`` 1..bins, ``lower``, ``upper``, ``rows``.
+
+    Group bounds come from one aggregate; with groups they join back by key (one row
+    per group), without groups they are scalar subqueries inlined into the plan.
+    """
+    by = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    src = df if by else df.withColumn("_all", F.lit(1))
-    vals = src.select(*keyed, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = vals.groupBy(*keyed).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    stats = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     const = F.col("_min") == F.col("_max")
-    stats = stats.select(*keyed, F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
+    stats = stats.select(*by, F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                          F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo"))
-    # stats holds one row per group; Spark broadcasts it once its size is known
-    joined = vals.join(stats, keyed, "inner")
-    counts = joined.groupBy(*keyed, bin_index("_v", "_lo", "_hi", bins).alias("bin")) \
+    if by:
+        joined = vals.join(stats, by, "inner")
+        grid = stats.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    else:
+        bounds = {"_lo": stats.select("_lo").scalar(), "_hi": stats.select("_hi").scalar()}
+        joined = vals.withColumns(bounds)
+        grid = (stats.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+                .withColumns(bounds))
+    counts = joined.groupBy(*by, bin_index("_v", "_lo", "_hi", bins).alias("bin")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    grid = stats.select(*keyed, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    keys = keyed + ["bin"]
-    by = list(by)
+    keys = by + ["bin"]
     return (grid.join(counts, keys, "left")
             .select(*by, F.col("bin").cast("int").alias("bin"),
                     _edge(F.col("bin") - 1, "_lo", "_hi", bins).alias("lower"),
