@@ -34,7 +34,7 @@ def _div(num, den):
 def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
     """Per group and distinct score: ``pos``, ``neg``, cumulative ``tp`` and ``fp``
     at threshold ``>= score``, and the group totals ``P`` and ``N``."""
-    scored, by = _keyed(scored, by)
+    by = list(by)
     y = F.col(label)
     per_score = (scored.where(F.col(score).isNotNull() & y.isNotNull())
                  .groupBy(*by, F.col(score).alias("score"))
@@ -47,9 +47,15 @@ def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
     bucket = F.when(width > 0, F.least(
         F.floor((F.col("_hi") - F.col("score")) / width * SCORE_BUCKETS),
         F.lit(SCORE_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    bucketed = per_score.join(stats, by, "inner").withColumn("_bucket", bucket)
+    if by:
+        bucketed = per_score.join(stats, by, "inner")
+    else:
+        # one overall group: its bounds and totals are scalar subqueries, not a join
+        bucketed = per_score.withColumns({c: stats.select(c).scalar() for c in ("_lo", "_hi", "P", "N")})
+    bucketed = bucketed.withColumn("_bucket", bucket)
     totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # offsets run over at most SCORE_BUCKETS rows per group
+    before = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket",
                             F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_before"),
                             F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_before"))
@@ -67,7 +73,7 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by=()) -> DataFra
     ROC AUC is null when a group lacks either class; average precision is null
     without positives.
     """
-    scored, by = _keyed(scored, by)
+    by = list(by)
     curve = score_curve(scored, label, score, by)
     above = F.col("tp") - F.col("pos")  # positives scored strictly higher
     auc_terms = F.col("neg") * (above + F.col("pos") / 2.0)
@@ -76,7 +82,7 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by=()) -> DataFra
            .agg(F.first("P").alias("positives"), F.first("N").alias("negatives"),
                 F.sum(auc_terms).alias("_auc"), F.sum(ap_terms).alias("_ap")))
     return out.select(
-        *[b for b in by if b != ALL], F.col("positives").cast("long").alias("positives"),
+        *by, F.col("positives").cast("long").alias("positives"),
         F.col("negatives").cast("long").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_auc") / (F.col("positives") * F.col("negatives")).cast("double")).alias("roc_auc"),
