@@ -15,18 +15,6 @@ from pyspark.sql import functions as F
 SCORE_BUCKETS = 1024
 
 
-ALL = "_all"
-
-
-def _keyed(df: DataFrame, by):
-    """Group columns for ``df``: ``by`` itself, or a constant key for one overall group.
-
-    With a constant key the small per-group tables join back by key like any other
-    grouping, and Spark sizes those joins at run time."""
-    by = list(by)
-    return (df, by) if by else (df.withColumn(ALL, F.lit(1)), [ALL])
-
-
 def _div(num, den):
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
 
@@ -106,13 +94,19 @@ def binary_metrics(scored: DataFrame, label: str, score: str, threshold=0.5, by=
     ``threshold`` is a number or a column name holding each row's threshold.
     Zero denominators give 0, except for the ranking metrics.
     """
-    scored, by = _keyed(scored, by)
+    by = list(by)
     thr = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     flagged = scored.withColumn("_flag", (F.col(score) >= thr).cast("int")).withColumn("_thr", thr)
-    counts = confusion_counts(flagged, label, "_flag", by).join(
-        flagged.groupBy(*by).agg(F.max("_thr").alias("threshold")), by, "inner")
+    counts = confusion_counts(flagged, label, "_flag", by)
+    thresholds = flagged.groupBy(*by).agg(F.max("_thr").alias("threshold"))
     ranks = ranking_metrics(scored, label, score, by)
-    joined = counts.join(ranks, by, "left")
+    if by:
+        joined = counts.join(thresholds, by, "inner").join(ranks, by, "left")
+    else:
+        # one overall group: the other one-row results are scalar subqueries
+        extra = {"threshold": thresholds.select("threshold").scalar()}
+        extra.update({c: ranks.select(c).scalar() for c in ("roc_auc", "average_precision")})
+        joined = counts.withColumns(extra)
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
     precision = _div(tp, tp + fp)
@@ -123,7 +117,7 @@ def binary_metrics(scored: DataFrame, label: str, score: str, threshold=0.5, by=
                 .when(has_neg, tnr).otherwise(F.lit(0.0)))
     mcc_den = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
     return joined.select(
-        *[b for b in by if b != ALL], F.col("threshold").cast("double").alias("threshold"),
+        *by, F.col("threshold").cast("double").alias("threshold"),
         _div(tp + fn, n).alias("prevalence"), "roc_auc",
         F.col("average_precision").alias("pr_auc"),
         _div(2 * precision * recall, precision + recall).alias("f1"),
