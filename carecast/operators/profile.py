@@ -102,15 +102,16 @@ def _edge(i, lo: str, hi: str, bins: int) -> Column:
 def bin_index(value: str, lo: str, hi: str, bins: int) -> Column:
     """1-based bin of ``value``: left-closed bins, the last also closed on the right.
 
-    The first guess from the scaled offset is corrected against the exact edges,
-    so a value that lands on an edge after rounding goes to the bin the edges say.
+    The guess from the scaled offset is off by at most one; it is corrected against
+    the exact edges, so a value that sits on an edge after rounding goes to the bin
+    the edges say.  Both corrections test the same guess, so nothing is nested.
     """
     v = F.col(value)
-    guess = F.floor((v - F.col(lo)) * (F.lit(float(bins)) / (F.col(hi) - F.col(lo)))).cast("int")
-    i0 = F.when(guess >= bins, F.lit(bins - 1)).otherwise(guess)
-    i1 = F.when(v < _edge(i0, lo, hi, bins), i0 - 1).otherwise(i0)
-    i2 = F.when((v >= _edge(i1 + 1, lo, hi, bins)) & (i1 != bins - 1), i1 + 1).otherwise(i1)
-    return (i2 + 1).cast("int")
+    guess = F.floor((v - F.col(lo)) * (F.lit(float(bins)) / (F.col(hi) - F.col(lo))))
+    i0 = F.least(guess, F.lit(bins - 1))
+    down = (v < _edge(i0, lo, hi, bins)).cast("int")
+    up = ((v >= _edge(i0 + 1, lo, hi, bins)) & (i0 != bins - 1)).cast("int")
+    return (i0 + 1 - down + up).cast("int")
 
 
 def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame:
