@@ -9,10 +9,11 @@ many documents there are.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,10 +37,11 @@ class TokenBytes:
 
     def __init__(self, path: str):
         self.codec = encoding(path)
-        self.words = WordCache(self._after_space)
+        self.words = WordCache(self._after_space, limit=1_000_000)
 
     def whole(self, text: str) -> bytes:
-        return self.codec.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() if text else b""
+        ids = self.codec.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _after_space(self, word: str) -> bytes | None:
         return None if not word or word[-1].isspace() else self.whole(f" {word}")
@@ -53,6 +55,12 @@ class TokenBytes:
         return self.whole(first) + b"".join(found)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    """One encoder for all tasks of a worker process, so that later tasks know most words."""
+    return TokenBytes(path)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones, after a shorter first one if need be."""
     first = length % capacity or capacity
@@ -63,7 +71,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int) -> DataFrame:
     """Pieces of every document's tokens with the closing id 0; a null text counts as empty."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenBytes(path)
+        tokens = token_bytes(path)
         for b in batches:
             rows = []
             for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
