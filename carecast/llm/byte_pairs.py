@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import read_table
+from carecast.llm.frames import read_table, slices
 from carecast.llm.vocabulary import ENGLISH_RANKS, encoding, vocabulary_path
 
 # White space as the tokenizer's split pattern sees it (the Unicode property White_Space).
@@ -88,7 +88,7 @@ def encode_texts(text: Column, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TreeEncoder(path)
-        for texts in batches:
+        for texts in slices(batches):
             yield texts.map(lambda t: encoder.encode(t).view(np.int32))
 
     return token_ids(F.coalesce(text, F.lit("")))
@@ -100,7 +100,7 @@ def decode_tokens(ids: Column, path: str) -> Column:
     @F.pandas_udf("binary")
     def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TreeEncoder(path)
-        for lists in batches:
+        for lists in slices(batches):
             yield lists.map(encoder.decode)
 
     return token_bytes(ids)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import read_table
+from carecast.llm.frames import read_table, slices
 from carecast.llm.vocabulary import ENGLISH_RANKS, token_ranks, vocabulary_path
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -119,7 +119,7 @@ def secret_spans(text: Column, path: str) -> Column:
     @F.pandas_udf("array<struct<start: int, end: int, kind: string>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = word_bits(path)
-        for texts in batches:
+        for texts in slices(batches):
             yield texts.map(lambda t: [dict(zip(("start", "end", "kind"), s, strict=True))
                                        for s in find_secrets(t, words)])
 
@@ -141,7 +141,7 @@ def masked(text: Column, path: str, mark: str = "[secret]") -> Column:
                 at = max(at, end)
             return "".join([*out, t[at:]]) if out else t
 
-        for texts in batches:
+        for texts in slices(batches):
             yield texts.map(replace)
 
     return F.when(text.isNotNull(), mask(F.coalesce(text, F.lit(""))))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def learning_sample(docs: DataFrame, labels: DataFrame, label_cols: list[str], r
             .groupBy("doc_id", *label_cols).agg(F.min("text").alias("text")))
 
 
+def slices(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """The batches in short pieces, so that a task holds results of a few long texts at a time."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows]
+
+
 class WordCache(dict):
     """Remembers ``compute(word)`` for the words one task meets; emptied beyond ``limit`` entries."""
 

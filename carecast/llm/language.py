@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import held_out, learning_sample, read_table
+from carecast.llm.frames import held_out, learning_sample, read_table, slices
 from carecast.llm.vocabulary import MULTILINGUAL_RANKS, token_ranks, vocabulary_path
 
 UNKNOWN = "und"
@@ -122,7 +122,7 @@ class LanguageModel:
         def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             pieces, known = Pieces(model.path), {}
             scores = np.zeros((0, len(model.languages)))
-            for texts in batches:
+            for texts in slices(batches):
                 split = [t.split() for t in texts]
                 new = [w for w in {w for words in split for w in words} if w not in known]
                 if len(known) > CACHED_WORDS:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import held_out, learning_sample, read_table
+from carecast.llm.frames import held_out, learning_sample, read_table, slices
 
 # Characters of each class; further classes are non-ASCII bytes and all other ASCII bytes.
 CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r\t",
@@ -86,10 +86,8 @@ class QualityModel:
 
         @F.pandas_udf("double")
         def quality_score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                blocks = [model.vote(np.stack([term_weights(t) for t in texts.iloc[i:i + BLOCK]]))
-                          for i in range(0, len(texts), BLOCK)]
-                yield pd.Series(np.concatenate(blocks) if blocks else np.zeros(0))
+            for texts in slices(batches, BLOCK):
+                yield pd.Series(model.vote(np.stack([term_weights(t) for t in texts])))
 
         return quality_score(text)
 

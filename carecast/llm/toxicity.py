@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import WordCache, held_out, learning_sample, read_table
+from carecast.llm.frames import WordCache, held_out, learning_sample, read_table, slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
 SIGNS = re.compile(r"[^\w\s.,;:]+")
@@ -61,7 +61,7 @@ class ToxicityModel:
         @F.pandas_udf(", ".join(f"`{c}` double" for c in self.categories))
         def toxicity_scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             cache = WordCache(model.positions)
-            for texts in batches:
+            for texts in slices(batches):
                 rows = []
                 for t in texts:
                     found = {i for hit in map(cache.__getitem__, set((t or "").lower().split())) if hit for i in hit}
