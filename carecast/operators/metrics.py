@@ -36,7 +36,7 @@ def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
         F.floor((F.col("_hi") - F.col("score")) / width * SCORE_BUCKETS),
         F.lit(SCORE_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
     if by:
-        bucketed = per_score.join(stats, by, "inner")
+        bucketed = per_score.join(F.broadcast(stats), by, "inner")  # one row per group
     else:
         # one overall group: its bounds and totals are scalar subqueries, not a join
         bucketed = per_score.withColumns({c: stats.select(c).scalar() for c in ("_lo", "_hi", "P", "N")})
@@ -49,7 +49,7 @@ def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
                             F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_before"))
     inside = (Window.partitionBy(*by, "_bucket").orderBy(F.col("score").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bucketed.join(offsets, by + ["_bucket"], "inner")
+    return (bucketed.join(F.broadcast(offsets), by + ["_bucket"], "inner")
             .select(*by, "score", "pos", "neg", "P", "N",
                     (F.col("_pos_before") + F.sum("pos").over(inside)).alias("tp"),
                     (F.col("_neg_before") + F.sum("neg").over(inside)).alias("fp")))

@@ -128,7 +128,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int, by=()) -> DataFrame
     stats = stats.select(*by, F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                          F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
     if by:
-        joined = vals.join(stats, by, "inner")
+        joined = vals.join(F.broadcast(stats), by, "inner")  # one row per group
         grid = stats.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     else:
         bounds = {"_lo": stats.select("_lo").scalar(), "_hi": stats.select("_hi").scalar()}

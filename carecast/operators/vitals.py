@@ -76,7 +76,9 @@ def weekly_vitals(vitals: DataFrame, types=None, week_range=None) -> DataFrame:
     per_time = _per_time(src, types, ["resident_id", "week_start", "measured_at"])
     aggs = []
     for t in types:
-        aggs += [F.avg(t).alias(f"{t}_mean"), F.stddev_samp(t).alias(f"{t}_std")]
+        # type names are free text and may hold dots
+        value = F.col("`" + t.replace("`", "``") + "`")
+        aggs += [F.avg(value).alias(f"{t}_mean"), F.stddev_samp(value).alias(f"{t}_std")]
     aggs.append(F.avg(DIASTOLIC).alias(f"{DIASTOLIC}_mean"))
     return per_time.groupBy("resident_id", "week_start").agg(*aggs)
 

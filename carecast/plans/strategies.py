@@ -73,11 +73,16 @@ def load_strategy_predictions(spark: SparkSession, folder: str) -> DataFrame:
     if all(exists(f"{s}_business_predictions") for s in splits):
         frames = [read_table(spark, folder, f"{s}_business_predictions").withColumn("split", F.lit(s))
                   for s in splits]
-    elif all(exists(f"{s}_claim_predictions") and exists(f"{s}_claim_type_predictions") for s in splits):
-        frames = [costing.attach_type_predictions(
-            read_table(spark, folder, f"{s}_claim_predictions").withColumn("split", F.lit(s)),
-            read_table(spark, folder, f"{s}_claim_type_predictions").withColumn("split", F.lit(s)))
-            for s in splits]
+    elif all(exists(f"{s}_claim_predictions") for s in splits):
+        frames = []
+        for s in splits:
+            claims = read_table(spark, folder, f"{s}_claim_predictions").withColumn("split", F.lit(s))
+            if exists(f"{s}_claim_type_predictions"):
+                types = read_table(spark, folder, f"{s}_claim_type_predictions").withColumn("split", F.lit(s))
+            else:  # a split without claims has no type table
+                unknown = F.lit(None).cast("string")
+                types = claims.where(F.lit(False)).withColumns({"y_type_true": unknown, "y_type_pred": unknown})
+            frames.append(costing.attach_type_predictions(claims, types))
     else:
         raise FileNotFoundError(f"no strategy or main-model prediction tables in {folder}")
     out = frames[0]

@@ -46,8 +46,8 @@ def get_session(master: str | None = None, app_name: str = "carecast",
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
 
-    When the setting is absent (local runs and tests) a folder is created under
-    ``fallback`` (or a fresh temporary folder) and registered with the session.
+    When the setting is absent, ``fallback`` is used, or in local mode a fresh temporary
+    folder; on a cluster without either this fails.
     """
     sc = spark.sparkContext
     registered = sc.getCheckpointDir()
@@ -57,6 +57,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if named:
         sc.setCheckpointDir(named)
         return sc.getCheckpointDir() or named
+    if not fallback and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = fallback or tempfile.mkdtemp(prefix="carecast-ckpt-")
     os.makedirs(base, exist_ok=True)
     sc.setCheckpointDir(base)
