@@ -44,12 +44,15 @@ UNKNOWN_COST = 281000.0 / 44.0
 RTH_TYPE = "return-to-hospital (rth) events"
 
 
-def normalize_claim_type(c) -> Column:
-    """Map free text to its canonical claim type (see module docstring)."""
+def normalize_claim_type(c, rules=CLAIM_TYPE_RULES) -> Column:
+    """Map free text to its canonical claim type (see module docstring).
+
+    ``rules`` lists ((substrings in lower case), type); the first match wins.
+    """
     raw = F.col(c) if isinstance(c, str) else c
     text = F.lower(strip_space(raw))
     expr = F.when(raw.isNull() | text.isin(*NO_CLAIM_MARKERS), F.lit(NO_CLAIM))
-    for needles, label in CLAIM_TYPE_RULES:
+    for needles, label in rules:
         cond = None
         for needle in needles:
             hit = text.contains(needle)
@@ -58,10 +61,10 @@ def normalize_claim_type(c) -> Column:
     return expr.otherwise(F.lit(UNKNOWN))
 
 
-def claim_cost(canonical_type) -> Column:
-    """Assumed cost of a canonical claim type; unrecognised types cost ``UNKNOWN_COST``."""
+def claim_cost(canonical_type, costs=CLAIM_COSTS, unknown_cost: float = UNKNOWN_COST) -> Column:
+    """Assumed cost of a canonical claim type; types that ``costs`` lacks cost ``unknown_cost``."""
     c = F.col(canonical_type) if isinstance(canonical_type, str) else canonical_type
     pairs = []
-    for key, value in CLAIM_COSTS.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), c), F.lit(UNKNOWN_COST))
+    for key, value in costs.items():
+        pairs += [F.lit(key), F.lit(float(value))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), c), F.lit(float(unknown_cost)))

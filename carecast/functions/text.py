@@ -13,7 +13,6 @@ _EDGE_SPACE = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 # A decimal numeral: optional sign, digits with an optional point (digits on at
 # least one side), optional exponent.  Words such as NaN or inf are rejected.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _NUMERAL = f"^{SPACE_CLASS}*({_NUMBER}){SPACE_CLASS}*$"
 _INNER_TEXT = f"(?s)^{SPACE_CLASS}*(.*?){SPACE_CLASS}*$"
@@ -25,6 +24,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or back-quotes, as a reference to that column."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip_space(c) -> Column:
     """Remove Unicode white space at both ends; inner spaces and case are kept."""
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecast.operators.panel import TARGET, TYPE_TARGET
+from carecast.operators.quantiles import exact_quantiles
 
 MISSING_TOKEN = "__MISSING__"
 MISSING_MARKERS = ("", "nan", "None")
@@ -83,17 +84,18 @@ def fill_missing_token(df: DataFrame, categorical) -> DataFrame:
 
 
 def training_medians(train: DataFrame, numeric, approximate: bool = False, accuracy: int = 10_000) -> dict:
-    """Median and count of non-null training values per numeric feature (one pass).
+    """Median and count of non-null training values per numeric feature.
 
     Exact medians interpolate the two middle values; ``approximate`` uses a
-    quantile sketch with rank error about 1/accuracy for very large panels.
+    quantile sketch with rank error about 1/accuracy, in one pass.
     Features with no training value are left out.
     """
+    if not approximate:
+        return {c: (float(q[0]), int(n)) for c, (q, n) in exact_quantiles(train, numeric, [0.5]).items()}
     aggs = []
     for i, c in enumerate(numeric):
         v = F.col(c).cast("double")
-        med = F.percentile_approx(v, 0.5, accuracy) if approximate else F.percentile(v, 0.5)
-        aggs += [med.alias(f"m{i}"), F.count(v).alias(f"n{i}")]
+        aggs += [F.percentile_approx(v, 0.5, accuracy).alias(f"m{i}"), F.count(v).alias(f"n{i}")]
     row = train.agg(*aggs).first()
     return {c: (float(row[f"m{i}"]), int(row[f"n{i}"])) for i, c in enumerate(numeric) if row[f"n{i}"]}
 

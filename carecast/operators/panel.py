@@ -26,12 +26,14 @@ def assemble_panel(spine: DataFrame, weekly_vitals: DataFrame, weekly_claims: Da
     return ordered.fillna({"claim_count": 0, "incident_type_primary": NO_CLAIM})
 
 
-def next_week_targets(panel: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
+def next_week_targets(panel: DataFrame, keep_unlabelled: bool = False, strict: bool = False) -> DataFrame:
     """Targets from the resident's next row (ordered by week, then facility with
     nulls first): whether it has a claim, and its commonest claim type.
 
     Every row in the resident's latest week is then dropped, because its next
-    week is not known yet, unless ``keep_unlabelled``.  The window is partitioned
+    week is not known yet, unless ``keep_unlabelled``.  With ``strict`` only a next row
+    exactly seven days later counts; a week before a gap between stays, or repeated by an
+    overlapping stay's row, then has no claim.  The window is partitioned
     by resident, so one resident's rows (at most one per stay and week) stay in
     one task.
     """
@@ -39,6 +41,9 @@ def next_week_targets(panel: DataFrame, keep_unlabelled: bool = False) -> DataFr
     ordered = by_resident.orderBy(F.col("week_start"), F.col("facility_id").asc_nulls_first())
     nxt_count = F.lead("claim_count").over(ordered)
     nxt_type = F.lead("incident_type_primary").over(ordered)
+    if strict:
+        follows = F.lead("week_start").over(ordered) == F.date_add("week_start", 7)
+        nxt_count, nxt_type = F.when(follows, nxt_count), F.when(follows, nxt_type)
     out = (panel
            .withColumn(TARGET, F.coalesce((nxt_count > 0).cast("tinyint"), F.lit(0).cast("tinyint")))
            .withColumn(TYPE_TARGET, F.coalesce(nxt_type, F.lit(NO_CLAIM)))

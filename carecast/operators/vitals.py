@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecast.functions.calendar import week_start
-from carecast.functions.text import parse_decimal
+from carecast.functions.text import parse_decimal, quoted
 
 # Vital types in their customary report order; other types found in the data follow
 # in code-point order.
@@ -25,24 +25,36 @@ def usable_vitals(vitals: DataFrame) -> DataFrame:
 
 def order_vital_types(types) -> list:
     known = [t for t in KNOWN_VITAL_TYPES if t in set(types)]
-    rest = sorted(t for t in set(types) if t not in KNOWN_VITAL_TYPES)
-    ordered = known + rest
-    lowered = [t.lower() for t in ordered] + [DIASTOLIC]
-    if len(set(lowered)) != len(lowered):
-        raise ValueError(f"vital types collide when case is ignored: {ordered}")
-    return ordered
+    return known + sorted(t for t in set(types) if t not in KNOWN_VITAL_TYPES)
+
+
+def column_stems(types) -> dict:
+    """{type: start of its column names}, in report order.
+
+    That is the type as written. Column names ignore case, so a type that differs only by
+    case from a customary or an earlier one gets a number: ``BP`` becomes ``BP~2``.
+    """
+    taken = {t.lower(): t for t in (*KNOWN_VITAL_TYPES, DIASTOLIC)}
+    stems = {}
+    for t in order_vital_types(types):
+        stem, n = t, 1
+        while taken.setdefault(stem.lower(), t) != t or (t == DIASTOLIC and n == 1):
+            n += 1
+            stem = f"{t}~{n}"
+        stems[t] = stem
+    return stems
 
 
 def discover_vital_types(vitals: DataFrame) -> list:
-    """Distinct vital types that carry at least one numeric value (a small job)."""
-    rows = (usable_vitals(vitals).where(F.col("num").isNotNull())
-            .select("vital_type").distinct().collect())
+    """Distinct vital types; reads that column alone."""
+    rows = vitals.where(F.col("vital_type").isNotNull()).select("vital_type").distinct().collect()
     return order_vital_types([r[0] for r in rows])
 
 
 def _per_time(vitals: DataFrame, types, keys) -> DataFrame:
     usable = usable_vitals(vitals)
-    aggs = [F.avg(F.when(F.col("vital_type") == t, F.col("num"))).alias(t) for t in types]
+    aggs = [F.avg(F.when(F.col("vital_type") == t, F.col("num"))).alias(stem)
+            for t, stem in column_stems(types).items()]
     aggs.append(F.avg(DIASTOLIC).alias(DIASTOLIC))
     aggs.append(F.count("num").alias("_numeric"))
     return (usable.groupBy(*keys).agg(*aggs)
@@ -75,10 +87,9 @@ def weekly_vitals(vitals: DataFrame, types=None, week_range=None) -> DataFrame:
     src = src.withColumn("week_start", week_start("measured_at"))
     per_time = _per_time(src, types, ["resident_id", "week_start", "measured_at"])
     aggs = []
-    for t in types:
-        # type names are free text and may hold dots
-        value = F.col("`" + t.replace("`", "``") + "`")
-        aggs += [F.avg(value).alias(f"{t}_mean"), F.stddev_samp(value).alias(f"{t}_std")]
+    for stem in column_stems(types).values():
+        value = F.col(quoted(stem))  # type names are free text and may hold dots
+        aggs += [F.avg(value).alias(f"{stem}_mean"), F.stddev_samp(value).alias(f"{stem}_std")]
     aggs.append(F.avg(DIASTOLIC).alias(f"{DIASTOLIC}_mean"))
     return per_time.groupBy("resident_id", "week_start").agg(*aggs)
 

@@ -1,14 +1,13 @@
 """Model jobs: time split, feature preparation statistics, claim and claim-type
 models, leaderboards, prediction exports, training with a saved bundle, scoring.
 
-Fitting iterates over the panel many times, so the panel is checkpointed to the
-session's checkpoint folder (cutting the lineage back to the raw tables) and the
-encoded features are cached for the duration of a job.
+Fitting iterates over the panel many times, so the panel and its encoded features are
+written to the session's checkpoint folder, which cuts the lineage back to the raw
+tables and leaves nothing in the executors' caches.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecast.functions.claims import NO_CLAIM
+from carecast.functions.text import quoted
 from carecast.operators import features as fx
 from carecast.operators import metrics, models
 from carecast.operators.costing import attach_type_predictions
@@ -24,11 +23,12 @@ from carecast.operators.panel import TARGET, TYPE_TARGET, latest_weeks
 from carecast.operators.profile import union_all
 from carecast.plans import bundle as bundles
 from carecast.plans.panel import panel_frame
-from carecast.session import checkpoint_dir, checkpointed
+from carecast.session import checkpoint_dir, checkpointed, stored
 
 KEYS = ("resident_id", "week_start")
 EVAL_SPLITS = ("val", "test")
-ROWS_PER_PARTITION = 200_000
+# Few weeks precede a claim, so fits on those rows alone use this many times fewer tasks.
+CLAIM_WEEK_SPARSITY = 8
 
 
 def _scratch(spark: SparkSession, kind: str) -> str:
@@ -37,9 +37,15 @@ def _scratch(spark: SparkSession, kind: str) -> str:
 
 @dataclass
 class ModelData:
-    """Panel, split and fitted preprocessing shared by the model jobs of one run."""
+    """Panel, split and fitted preprocessing shared by the model jobs of one run.
+
+    ``panel_in`` is read several times and should be a written table. ``partitions`` is
+    the number of tasks in each fitting step, by default the session's parallelism. Tree
+    learners sample rows per partition: for equal models on another cluster, pass it.
+    """
     spark: SparkSession
     panel_in: DataFrame
+    partitions: int | None = None
 
     @cached_property
     def weeks(self) -> list:
@@ -47,7 +53,7 @@ class ModelData:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return checkpointed(fx.with_split(self.panel_in, self.weeks))
+        return fx.with_split(self.panel_in, self.weeks)
 
     @cached_property
     def columns(self) -> tuple:
@@ -62,38 +68,34 @@ class ModelData:
         numeric, categorical = self.columns
         return fx.fit_preprocessor(self.train, numeric, categorical)
 
-    @cached_property
-    def partitions(self) -> int:
-        """Partitions for model fitting: about ROWS_PER_PARTITION encoded rows each.
-
-        Iterative learners run several Spark jobs per iteration, so on small panels
-        fewer partitions mean less scheduling; on large panels this keeps every
-        task a bounded size."""
-        return max(1, math.ceil(self.panel.count() / ROWS_PER_PARTITION))
+    def _encoded(self, rows: DataFrame, sparsity: int = 1) -> DataFrame:
+        """Encoded rows, dealt by key and fully sorted, so that a refit sees them in the same places."""
+        tasks = (self.partitions or self.spark.sparkContext.defaultParallelism) // sparsity
+        others = [quoted(c) for c in rows.columns if c not in KEYS]
+        placed = rows.repartition(max(1, tasks), *KEYS).sortWithinPartitions(*KEYS, *others)
+        return checkpointed(self.fitted[0].transform(placed).select(*KEYS, "split", TARGET, TYPE_TARGET, "features"))
 
     @cached_property
     def prepared(self) -> DataFrame:
-        encoded = self.fitted[0].transform(self.panel).select(
-            *KEYS, "split", TARGET, TYPE_TARGET, "features")
-        return encoded.repartition(self.partitions).cache()
+        return self._encoded(self.panel)
+
+    @cached_property
+    def claim_weeks(self) -> DataFrame:
+        return self._encoded(fx.positive_rows(self.panel), CLAIM_WEEK_SPARSITY)
 
     @cached_property
     def type_labels(self) -> list:
         return [lab for lab, _ in fx.class_counts(fx.positive_rows(self.train), TYPE_TARGET)]
 
     def rows(self, split=None, positive=False) -> DataFrame:
-        df = self.prepared
+        df = self.claim_weeks if positive else self.prepared
         if split is not None:
             df = df.where(F.col("split").isin(*([split] if isinstance(split, str) else split)))
-        return fx.positive_rows(df) if positive else df
-
-    def release(self):
-        if "prepared" in self.__dict__:
-            self.prepared.unpersist()
+        return df
 
 
 def model_data(spark: SparkSession, source_dir: str) -> ModelData:
-    return ModelData(spark, panel_frame(spark, source_dir))
+    return ModelData(spark, stored(panel_frame(spark, source_dir), "panel"))
 
 
 def model_data_from_table(spark: SparkSession, panel_path: str) -> ModelData:
@@ -259,7 +261,7 @@ def claim_type_forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _main_claim_predictions(md: ModelData, kind="boosted") -> tuple:
     """(val+test rows with main-model probability and decision, tuned threshold)."""
-    scores = _claim_scores(md, fit_claim_main(md, kind), "p_claim_pred").cache()
+    scores = stored(_claim_scores(md, fit_claim_main(md, kind), "p_claim_pred"), "claim-scores")
     tuned = metrics.tune_threshold(scores.where(F.col("split") == "val"), TARGET, "p_claim_pred").first()
     thr = float(tuned["threshold"]) if tuned else bundles.DEFAULT_THRESHOLD
     out = scores.select(*KEYS, "split", F.col(TARGET).alias("y_claim_true"), "p_claim_pred",
@@ -299,18 +301,16 @@ def _type_rows_from_prior(md: ModelData):
 def type_model_leaderboard(spark: SparkSession, source_dir: str, main: str = "forest") -> DataFrame:
     """Main, logistic and prior claim-type models on true-claim val and test weeks,
     best macro F1 first."""
-    return _type_board(model_data(spark, source_dir), main)
+    md = model_data(spark, source_dir)
+    return _type_board(md, _main_type_predictions(md, main))
 
 
-def _type_board(md: ModelData, main: str) -> DataFrame:
-    frames = []
-    for name, model in (("main", fit_type_main(md, main)),
-                        ("logit_balanced", models.fit_type_logit(md.rows("train", positive=True),
-                                                                 TYPE_TARGET, md.type_labels))):
-        frames.append(_type_scores(md, model).withColumn("model", F.lit(name)))
-    prior_rows, _ = _type_rows_from_prior(md)
-    frames.append(prior_rows.withColumn("model", F.lit("prior")))
-    scored = union_all([f.select("split", "model", TYPE_TARGET, "y_type_pred", "p_type") for f in frames]).cache()
+def _type_board(md: ModelData, main_rows: DataFrame) -> DataFrame:
+    logit = _type_scores(md, models.fit_type_logit(md.rows("train", positive=True), TYPE_TARGET, md.type_labels))
+    rows = {"main": main_rows.withColumnRenamed("y_type_true", TYPE_TARGET), "logit_balanced": logit,
+            "prior": _type_rows_from_prior(md)[0]}
+    scored = stored(union_all([df.select("split", F.lit(name).alias("model"), TYPE_TARGET, "y_type_pred", "p_type")
+                               for name, df in rows.items()]), "type-scores")
     quality = metrics.multiclass_metrics(scored, TYPE_TARGET, "y_type_pred", by=["split", "model"])
     loss = metrics.log_loss(scored, md.type_labels, TYPE_TARGET, "p_type", by=["split", "model"])
     board = quality.join(loss, ["split", "model"]).select(
@@ -329,8 +329,8 @@ def export_claim_predictions(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def _main_type_predictions(md: ModelData, kind="forest") -> DataFrame:
-    return _type_scores(md, fit_type_main(md, kind)).select(
-        *KEYS, "split", F.col(TYPE_TARGET).alias("y_type_true"), "y_type_pred", "p_type_max", "p_type")
+    scores = _type_scores(md, fit_type_main(md, kind)).withColumnRenamed(TYPE_TARGET, "y_type_true")
+    return stored(scores, "type-scores")
 
 
 def export_claim_type_predictions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -367,21 +367,19 @@ def train_two_stage(md: ModelData, seed: int = 42):
     if train_pos.isEmpty():
         raise ValueError("no positive training rows to fit the claim-type model")
     type_model = models.fit_type_logit(train_pos, TYPE_TARGET, md.type_labels)
-    claim_scores = _claim_scores(md, claim_model, "p").cache()
+    claim_scores = stored(_claim_scores(md, claim_model, "p"), "claim-scores")
     tuned = metrics.tune_threshold(claim_scores.where(F.col("split") == "val"), TARGET, "p").first()
     threshold = float(tuned["threshold"]) if tuned else bundles.DEFAULT_THRESHOLD
     out = {"claim_threshold": threshold}
     for r in metrics.ranking_metrics(claim_scores, TARGET, "p", ["split"]).collect():
         out[f"claim_{r['split']}_roc_auc"] = r["roc_auc"]
         out[f"claim_{r['split']}_pr_auc"] = r["average_precision"]
-    types = _type_scores(md, type_model).cache()
+    types = stored(_type_scores(md, type_model), "type-scores")
     quality = metrics.multiclass_metrics(types, TYPE_TARGET, "y_type_pred", ["split"])
     loss = metrics.log_loss(types, md.type_labels, TYPE_TARGET, "p_type", ["split"])
     for r in quality.join(loss, "split").collect():
         for m in ("accuracy", "f1_macro", "balanced_accuracy", "log_loss"):
             out[f"type_{r['split']}_{m}"] = r[m]
-    claim_scores.unpersist()
-    types.unpersist()
     bundle = bundles.Bundle(pre, claim_model, type_model, md.type_labels, spec, threshold,
                             extra={"seed": seed})
     return bundle, out
@@ -390,15 +388,11 @@ def train_two_stage(md: ModelData, seed: int = 42):
 def train_job(spark: SparkSession, panel_path: str, out_dir: str, seed: int = 42) -> DataFrame:
     """Training entry point: panel table in, bundle and runs table out; returns metrics."""
     md = model_data_from_table(spark, panel_path)
-    try:
-        bundle, values = train_two_stage(md, seed)
-        bundles.save_bundle(spark, bundle, f"{out_dir}/bundle")
-        params = {"seed": seed, "train_share": fx.TRAIN_SHARE, "val_end": fx.VAL_END,
-                  "claim_model": "logistic_balanced", "type_model": "multinomial_logistic_balanced"}
-        bundles.log_run(spark, f"{out_dir}/runs", params, values,
-                        {"bundle": f"{out_dir}/bundle", "panel": panel_path})
-    finally:
-        md.release()
+    bundle, values = train_two_stage(md, seed)
+    bundles.save_bundle(spark, bundle, f"{out_dir}/bundle")
+    params = {"seed": seed, "train_share": fx.TRAIN_SHARE, "val_end": fx.VAL_END,
+              "claim_model": "logistic_balanced", "type_model": "multinomial_logistic_balanced"}
+    bundles.log_run(spark, f"{out_dir}/runs", params, values, {"bundle": f"{out_dir}/bundle", "panel": panel_path})
     return _metric_rows(spark, values)
 
 
@@ -473,21 +467,16 @@ def model_comparison_job(spark: SparkSession, panel_path: str, out_dir: str, cla
     ``out_dir``; returns the two metrics tables.
     """
     md = model_data_from_table(spark, panel_path)
-    try:
-        claims, thr = _main_claim_predictions(md, claim_main)
-        types = _main_type_predictions(md, type_main)
-        for s in EVAL_SPLITS:
-            claims.where(F.col("split") == s).drop("split").write.mode("overwrite") \
-                .parquet(f"{out_dir}/{s}_claim_predictions")
-            part = types.where(F.col("split") == s).drop("split")
-            if not part.isEmpty():
-                part.write.mode("overwrite").parquet(f"{out_dir}/{s}_claim_type_predictions")
-        claim_board = _claim_board(md, claims, thr)
-        type_board = _type_board(md, type_main)
-        claim_board.write.mode("overwrite").parquet(f"{out_dir}/metrics_claim")
-        type_board.write.mode("overwrite").parquet(f"{out_dir}/metrics_claim_type")
-    finally:
-        md.release()
+    claims, thr = _main_claim_predictions(md, claim_main)
+    types = _main_type_predictions(md, type_main)
+    for s in EVAL_SPLITS:
+        claims.where(F.col("split") == s).drop("split").write.mode("overwrite") \
+            .parquet(f"{out_dir}/{s}_claim_predictions")
+        part = types.where(F.col("split") == s).drop("split")
+        if not part.isEmpty():
+            part.write.mode("overwrite").parquet(f"{out_dir}/{s}_claim_type_predictions")
+    _claim_board(md, claims, thr).write.mode("overwrite").parquet(f"{out_dir}/metrics_claim")
+    _type_board(md, types).write.mode("overwrite").parquet(f"{out_dir}/metrics_claim_type")
     return spark.read.parquet(f"{out_dir}/metrics_claim"), spark.read.parquet(f"{out_dir}/metrics_claim_type")
 
 

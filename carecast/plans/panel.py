@@ -51,10 +51,13 @@ def split_clean_and_quarantine(status: DataFrame, clean_path: str, quarantine_pa
 
 
 def validate_job(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Entry check of vitals, incidents and enrolments: clean and quarantine tables."""
-    split_clean_and_quarantine(vital_ops.vital_value_status(load_table(spark, source_dir, "vitals")),
+    """Entry check of vitals, incidents and enrolments: clean and quarantine tables.
+
+    Vitals and incidents keep the source columns that no job declares, such as descriptions.
+    """
+    split_clean_and_quarantine(vital_ops.vital_value_status(load_table(spark, source_dir, "vitals", keep_others=True)),
                                f"{out_dir}/vitals_clean", f"{out_dir}/vitals_quarantine")
-    split_clean_and_quarantine(claim_ops.incident_status(load_table(spark, source_dir, "incidents")),
+    split_clean_and_quarantine(claim_ops.incident_status(load_table(spark, source_dir, "incidents", keep_others=True)),
                                f"{out_dir}/incidents_clean", f"{out_dir}/incidents_quarantine")
     write_table(validate_stays(spark, source_dir), f"{out_dir}/stays_quarantine")
 
@@ -134,7 +137,7 @@ def weekly_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 def panel_from_tables(residents: DataFrame, vitals: DataFrame, incidents: DataFrame, injuries: DataFrame,
                       admissions: DataFrame, transfers: DataFrame, start: dt.date = stay_ops.WINDOW_START,
                       end: dt.date = stay_ops.WINDOW_END, keep_unlabelled: bool = False,
-                      keep_claim_columns: bool = False, vital_types=None) -> DataFrame:
+                      keep_claim_columns: bool = False, vital_types=None, strict: bool = False) -> DataFrame:
     """The labelled resident-week panel from canonical source frames, as one lazy plan.
 
     Weekly vitals and claims are computed only for weeks inside the window: the
@@ -147,7 +150,7 @@ def panel_from_tables(residents: DataFrame, vitals: DataFrame, incidents: DataFr
     enriched = claim_ops.enrich_incidents(incidents, injuries, admissions, transfers)
     wc = claim_ops.weekly_claims(enriched.where(F.col("week_start").between(F.lit(lo), F.lit(hi))))
     joined = panel_ops.assemble_panel(spine, wv, wc)
-    labelled = panel_ops.next_week_targets(joined, keep_unlabelled=keep_unlabelled)
+    labelled = panel_ops.next_week_targets(joined, keep_unlabelled=keep_unlabelled, strict=strict)
     if keep_claim_columns:
         return labelled
     return labelled.drop("claim_count", "incident_type_primary")
@@ -155,12 +158,14 @@ def panel_from_tables(residents: DataFrame, vitals: DataFrame, incidents: DataFr
 
 def panel_frame(spark: SparkSession, source_dir: str, start: dt.date = stay_ops.WINDOW_START,
                 end: dt.date = stay_ops.WINDOW_END, keep_unlabelled: bool = False,
-                keep_claim_columns: bool = False) -> DataFrame:
-    """The labelled resident-week panel built from the tables in ``source_dir``."""
+                keep_claim_columns: bool = False, strict: bool = False) -> DataFrame:
+    """The labelled resident-week panel built from the tables in ``source_dir``.
+
+    ``strict`` is that of :func:`carecast.operators.panel.next_week_targets`."""
     residents = load_table(spark, source_dir, "residents")
     vitals = load_table(spark, source_dir, "vitals")
     return panel_from_tables(residents, vitals, *_incident_inputs(spark, source_dir), start=start, end=end,
-                             keep_unlabelled=keep_unlabelled, keep_claim_columns=keep_claim_columns)
+                             keep_unlabelled=keep_unlabelled, keep_claim_columns=keep_claim_columns, strict=strict)
 
 
 def build_weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from carecast.operators import features as fx
 from carecast.operators import profile
 from carecast.operators.panel import TARGET, TYPE_TARGET
+from carecast.operators.quantiles import exact_quantiles
 from carecast.plans import sqlparts as q
 from carecast.plans.panel import panel_frame
-from carecast.session import checkpointed
+from carecast.session import stored
 
 TARGETS = (TARGET, TYPE_TARGET)
 
 
 def _panel(spark, source_dir, reuse: bool = False) -> DataFrame:
     panel = panel_frame(spark, source_dir)
-    return checkpointed(panel) if reuse else panel
+    return stored(panel, "panel") if reuse else panel
 
 
 def panel_target_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,11 +102,9 @@ def decile_lift(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     f = feats[0]
     vals = panel.where(F.col(f).isNotNull()).select(F.col(f).cast("double").alias("v"), TARGET)
-    stats = vals.agg(F.countDistinct("v").alias("d"),
-                     F.percentile("v", F.array(*[F.lit(i / 10) for i in range(11)])).alias("q")).first()
-    if stats["d"] is None or stats["d"] <= 10:
+    if vals.select("v").distinct().count() <= 10:
         return spark.createDataFrame([], schema)
-    edges = sorted(set(stats["q"]))
+    edges = sorted(set(exact_quantiles(vals, ["v"], [i / 10 for i in range(11)])["v"][0]))
     # right-closed bins, the first also holding the minimum
     idx = F.lit(1)
     for i, e in enumerate(edges[1:-1], start=2):

@@ -91,11 +91,12 @@ def load_strategy_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def strategy_cost_job(spark: SparkSession, prediction_dir: str, out_path: str) -> DataFrame:
+def strategy_cost_job(spark: SparkSession, prediction_dir: str, out_path: str, **prices) -> DataFrame:
     """Costing job: load predictions (see :func:`load_strategy_predictions`), add the
-    no-action baseline if needed, summarise and write the summary table."""
+    no-action baseline if needed, summarise and write the summary table.
+    ``prices`` go to :func:`carecast.operators.costing.row_costs`."""
     pred = costing.add_no_action_baseline(load_strategy_predictions(spark, prediction_dir))
-    write_table(costing.strategy_summary(costing.row_costs(pred)), out_path)
+    write_table(costing.strategy_summary(costing.row_costs(pred, **prices)), out_path)
     return spark.read.parquet(out_path)
 
 

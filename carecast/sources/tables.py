@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carecast.functions.text import parse_decimal, strip_space
+from carecast.functions.text import parse_decimal, quoted, strip_space
 
 
 @dataclass(frozen=True)
@@ -148,16 +148,17 @@ def _coerce(c: Column, dtype: T.DataType, target: str) -> Column:
     return c.cast("string")
 
 
-def resolve_columns(df: DataFrame, specs, table: str = "table") -> DataFrame:
+def resolve_columns(df: DataFrame, specs, table: str = "table", keep_others: bool = False) -> DataFrame:
     """Project ``df`` onto the canonical columns of ``specs``.
 
     The first candidate name present in the schema is used for each column;
     absent optional columns become typed nulls (or a row id for id columns), and
-    an absent required column raises ``ValueError``.
+    an absent required column raises ``ValueError``. ``keep_others`` appends the
+    columns that no spec uses, unless a canonical column has their name.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     lowered = {k.lower(): k for k in present}
-    out = []
+    out, used = [], {spec.name.lower() for spec in specs}
     for spec in specs:
         found = next((lowered[n.lower()] for n in spec.names if n.lower() in lowered), None)
         if found is None:
@@ -169,26 +170,18 @@ def resolve_columns(df: DataFrame, specs, table: str = "table") -> DataFrame:
             else:
                 expr = F.lit(None).cast(_SPARK_TYPES[spec.dtype])
         else:
-            expr = _coerce(F.col(f"`{found}`"), present[found], spec.dtype)
+            expr = _coerce(F.col(quoted(found)), present[found], spec.dtype)
+            used.add(found.lower())
         out.append(expr.alias(spec.name))
+    if keep_others:
+        out += [F.col(quoted(c)) for c in present if c.lower() not in used]
     return df.select(*out)
 
 
-def ensure_columns(df: DataFrame, defaults: dict, required=()) -> DataFrame:
-    """Add absent columns with constant defaults; fail when a required one is absent."""
-    names = {f.name.lower() for f in df.schema.fields}
-    missing = [c for c in required if c.lower() not in names]
-    if missing:
-        raise ValueError(f"required columns missing: {', '.join(missing)}")
-    add = {k: (v if isinstance(v, Column) else F.lit(v)) for k, v in defaults.items()
-           if k.lower() not in names}
-    return df.withColumns(add) if add else df
-
-
-def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, source_dir: str, name: str, keep_others: bool = False) -> DataFrame:
     """Read a source table and project it onto its declared canonical schema."""
     raw = read_table(spark, source_dir, name)
-    return resolve_columns(raw, TABLE_SPECS[name], name)
+    return resolve_columns(raw, TABLE_SPECS[name], name, keep_others)
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carecast.functions.calendar import week_start
 from carecast.operators.claims import enrich_incidents, valid_incidents, weekly_claims
 from carecast.sources.tables import TABLE_SPECS, load_table, resolve_columns
-from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
+from carecast.streaming.common import path_exists, read_keyed, replace_partitions, write_keyed_batch
 
 
 class WeeklyClaimsStore:
@@ -34,9 +34,9 @@ class WeeklyClaimsStore:
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw incident reports in; safe to repeat for the same id."""
         batch = valid_incidents(resolve_columns(raw_batch, TABLE_SPECS["incidents"], "incidents"))
-        write_keyed_batch(batch.withColumn("week_start", week_start("occurred_at")), self.reports_path,
-                          "week_start", batch_id)
-        reports = self.spark.read.parquet(self.reports_path)
+        batch = batch.withColumn("week_start", week_start("occurred_at"))
+        write_keyed_batch(batch, self.reports_path, "week_start", batch_id)
+        reports = read_keyed(batch, self.reports_path)
         new_ids = reports.where(F.col("batch_id") == batch_id).select("incident_id").distinct()
         # weeks of every stored report sharing an id with this batch
         weeks = reports.join(new_ids, "incident_id", "left_semi").select("week_start").distinct()

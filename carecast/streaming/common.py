@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carecast.sources.tables import path_exists
 
-__all__ = ["path_exists", "replace_partitions", "write_batch", "write_keyed_batch"]
+__all__ = ["path_exists", "read_keyed", "replace_partitions", "write_keyed_batch"]
 
 
 def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
@@ -25,8 +25,11 @@ def write_keyed_batch(df: DataFrame, root: str, key: str, batch_id: int) -> None
     replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), root, key, "batch_id")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Store one batch under ``root/batch_id=N``; a rerun overwrites the same folder."""
-    path = f"{root}/batch_id={int(batch_id)}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def read_keyed(like: DataFrame, root: str) -> DataFrame:
+    """All stored batches, with the columns of ``like`` (a batch with its key) and ``batch_id``.
+
+    The schema is declared, so a store whose batches were all empty reads as no rows."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*like.schema.fields, T.StructField("batch_id", T.IntegerType())])
+    return like.sparkSession.read.schema(schema).parquet(root)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carecast.operators.stays import WINDOW_END, WINDOW_START
 from carecast.operators.vitals import DIASTOLIC, discover_vital_types, order_vital_types
 from carecast.sources.tables import TABLE_SPECS, load_table, resolve_columns
-from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
+from carecast.streaming.common import path_exists, read_keyed, replace_partitions, write_keyed_batch
 
 DEFAULT_BUCKETS = 64
 
@@ -53,10 +53,11 @@ class PanelStore:
         vit = resolve_columns(vitals, TABLE_SPECS["vitals"], "vitals")
         inc = resolve_columns(incidents, TABLE_SPECS["incidents"], "incidents")
         bucket = resident_bucket(buckets=self.buckets).alias("bucket")
-        write_keyed_batch(vit.withColumn("bucket", bucket), self.vitals_path, "bucket", batch_id)
-        write_keyed_batch(inc.withColumn("bucket", bucket), self.incidents_path, "bucket", batch_id)
-        stored_vitals = self.spark.read.parquet(self.vitals_path)
-        stored_incidents = self.spark.read.parquet(self.incidents_path)
+        vit, inc = vit.withColumn("bucket", bucket), inc.withColumn("bucket", bucket)
+        write_keyed_batch(vit, self.vitals_path, "bucket", batch_id)
+        write_keyed_batch(inc, self.incidents_path, "bucket", batch_id)
+        stored_vitals = read_keyed(vit, self.vitals_path)
+        stored_incidents = read_keyed(inc, self.incidents_path)
         touched = (stored_vitals.where(F.col("batch_id") == batch_id).select("bucket")
                    .unionByName(stored_incidents.where(F.col("batch_id") == batch_id).select("bucket"))
                    .distinct())

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecast.functions.calendar import week_start
-from carecast.operators.vitals import DIASTOLIC, order_vital_types, usable_vitals
+from carecast.operators.vitals import DIASTOLIC, column_stems, usable_vitals
 from carecast.sources.tables import TABLE_SPECS, resolve_columns
 from carecast.streaming.common import path_exists, replace_partitions, write_keyed_batch
 
 TIME_KEYS = ["resident_id", "week_start", "measured_at"]
+# Declared, because a store whose batches held no usable row has no file to take a schema from.
+PARTIALS = ("resident_id string, measured_at timestamp_ntz, vital_type string, value_sum double, value_cnt long, "
+            "dys_sum double, dys_cnt long, week_start date, batch_id int")
+WEEKLY = "resident_id string, series string, mean double, std double, week_start date"
 
 
 def vitals_partials(batch: DataFrame) -> DataFrame:
@@ -52,12 +56,11 @@ def weekly_wide(long: DataFrame, types=None) -> DataFrame:
     ``dystolic_value_mean`` columns (types discovered when not given)."""
     if types is None:
         types = [r[0] for r in long.where(F.col("series") != DIASTOLIC).select("series").distinct().collect()]
-    types = order_vital_types(types)
     aggs = []
-    for t in types:
+    for t, stem in column_stems(types).items():
         hit = F.col("series") == t
-        aggs += [F.max(F.when(hit, F.col("mean"))).alias(f"{t}_mean"),
-                 F.max(F.when(hit, F.col("std"))).alias(f"{t}_std")]
+        aggs += [F.max(F.when(hit, F.col("mean"))).alias(f"{stem}_mean"),
+                 F.max(F.when(hit, F.col("std"))).alias(f"{stem}_std")]
     aggs.append(F.max(F.when(F.col("series") == DIASTOLIC, F.col("mean"))).alias(f"{DIASTOLIC}_mean"))
     return long.groupBy("resident_id", "week_start").agg(*aggs)
 
@@ -74,7 +77,7 @@ class WeeklyVitalsStore:
         """Fold one batch of raw vitals rows in; safe to repeat for the same id."""
         batch = resolve_columns(raw_batch, TABLE_SPECS["vitals"], "vitals")
         write_keyed_batch(vitals_partials(batch), self.partials_path, "week_start", batch_id)
-        partials = self.spark.read.parquet(self.partials_path)
+        partials = self.spark.read.schema(PARTIALS).parquet(self.partials_path)
         touched = partials.where(F.col("batch_id") == batch_id).select("week_start").distinct()
         affected = partials.join(touched, "week_start", "left_semi").drop("batch_id")
         replace_partitions(weekly_long(affected), self.weekly_path, "week_start")
@@ -82,7 +85,7 @@ class WeeklyVitalsStore:
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.weekly_path):
             raise FileNotFoundError(f"no weekly vitals stored under {self.root}")
-        return weekly_wide(self.spark.read.parquet(self.weekly_path))
+        return weekly_wide(self.spark.read.schema(WEEKLY).parquet(self.weekly_path))
 
 
 def run_vitals_stream(spark: SparkSession, landing_dir: str, root: str, schema,

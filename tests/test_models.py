@@ -80,8 +80,7 @@ def test_type_models_probabilities_sum_to_one(spark):
 def trained(spark, sf_dir):
     md = modeling.model_data(spark, sf_dir)
     bundle, values = modeling.train_two_stage(md)
-    yield md, bundle, values
-    md.release()
+    return md, bundle, values
 
 
 def test_training_metrics_are_in_range(trained):
