@@ -37,7 +37,7 @@ class TokenBytes:
 
     def __init__(self, path: str):
         self.codec = encoding(path)
-        self.words = WordCache(self._after_space, limit=1_000_000)
+        self.words = WordCache(self._after_space, limit=200_000)
 
     def whole(self, text: str) -> bytes:
         ids = self.codec.encode_ordinary(text)
