@@ -97,18 +97,24 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
 def find_secrets(text: str, words: dict[str, float]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, in characters, by start and then kind.
 
-    ``guess`` spans are values of credential-like names that no pattern span touches and
-    that cost ``HARD_TO_GUESS`` bits or more.
+    ``guess`` spans are values of credential-like names that pattern spans do not cover whole
+    and that cost ``HARD_TO_GUESS`` bits or more. A quoted value whose start a pattern found is a
+    secret up to its closing quote, whatever it costs.
     """
     lower = text.lower()
     found = [(*m.span(), "access") for m in ACCESS.finditer(text)] + [(*m.span(), "hex") for m in HEX.finditer(text)]
     if any(h in lower for h in ASSIGN_HINTS):
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if any(h in lower for h in CONTEXT_HINTS):
-        fixed = list(found)
+        fixed = sorted(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if all(e <= start or s >= end for s, e, _ in fixed) and guess_bits(text[start:end], words) >= HARD_TO_GUESS:
+            covered = start
+            for s, e, _ in fixed:
+                if s <= covered:
+                    covered = max(covered, e)
+            if covered < end and (start < covered and m.lastindex < 3
+                                  or guess_bits(text[start:end], words) >= HARD_TO_GUESS):
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
