@@ -27,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Names whose values are judged by guess cost, then the value: quoted, or up to white space.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|auth_?key|private_?key)"""
-                     r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"']{6,128}))""",
+                     r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
                      re.IGNORECASE | re.ASCII)
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "api", "credential", "auth", "private")
@@ -69,9 +69,16 @@ def _walk_end(text: str, start: int) -> int:
 
 
 def guess_bits(value: str, words: dict[str, float]) -> float:
-    """Least bits over all segmentations of ``value``; each further segment costs one bit."""
-    low, n = value.lower(), len(value)
+    """Least bits over all segmentations of ``value``; each further segment costs one bit.
+
+    Repeats and keyboard walks are tried only from the first ``LONGEST_WORD`` places of a run.
+    No other segment reaches further into one, and starting later costs no less, so the
+    least is exact and the time grows with the length of the value.
+    """
+    # a character for each of the value's, also where lower case has more
+    low, n = "".join(c.lower()[0] for c in value), len(value)
     best = [0.0] + [math.inf] * n
+    walk, walk_end = 0, 0
     for i in range(n):
         def reach(end: int, bits: float, i=i):
             best[end] = min(best[end], best[i] + bits + (i > 0))
@@ -83,11 +90,15 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
                 reach(end, words[low[i:end]] + capitals)
         if date := DATE.match(value, i):
             reach(date.end(), math.log2(365 * 130) if date.end() - i > 4 else math.log2(130))
-        if (end := _walk_end(low, i)) - i >= 3:
-            for stop in range(i + 3, end + 1):
+        if i + 1 >= walk_end:
+            walk, walk_end = i, _walk_end(low, i)
+        if i - walk < LONGEST_WORD:
+            for stop in range(i + 3, walk_end + 1):
                 reach(stop, math.log2(47 * 4 * (stop - i)))
         for size in range(1, min(8, (n - i) // 2) + 1):
             unit, end = value[i:i + size], i + size
+            if i >= LONGEST_WORD and value[i - LONGEST_WORD:i] == value[i - LONGEST_WORD + size:end]:
+                continue
             while value.startswith(unit, end):
                 end += size
                 reach(end, sum(map(_alphabet_bits, unit)) + math.log2((end - i) / size))
