@@ -137,7 +137,11 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, families: DataFrame) -
     members = classes.join(families.withColumnRenamed("node", "set_id"), "set_id")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     member = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    texts = member.join(docs.select(F.col("doc_id").alias("example"), "text"), "example")
+    # texts without an id go by their hash; copies of one are the same text
+    nameless = (docs.where("doc_id is null").groupBy(F.xxhash64("text").alias("text_of"))
+                .agg(F.first("text").alias("text")))
+    named = docs.where("doc_id is not null").select(F.col("doc_id").alias("text_of"), "text")
+    texts = member.join(named.union(nameless), "text_of")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least(other, F.col("block")).alias("low"),
                                                F.greatest(other, F.col("block")).alias("high")))
@@ -148,7 +152,7 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, families: DataFrame) -
         low, high = rows["low"].iloc[0], rows["high"].iloc[0]
         for name, block, text in zip(rows["set_id"], rows["block"], rows["text"], strict=True):
             s = shingler.shingles(text)
-            # an id may stand for several texts; only the class's own text counts
+            # an id or hash may stand for several texts; only the class's own text counts
             if len(s) and set_id(s) == name:
                 found[name] = block, s
         if len(found) < 2:
@@ -173,8 +177,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(signatures(docs), "signatures")
     classes = stored(signed.where("set_id is not null").groupBy("set_id")
-                     .agg(F.min("doc_id").alias("example"), F.first("n_shingles").alias("n_shingles"),
-                          F.first("bands").alias("bands")), "shingle-sets")
+                     .agg(F.min("doc_id").alias("example"), F.coalesce(F.min("doc_id"), F.min("text_key")).alias("text_of"),
+                          F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "shingle-sets")
     banded = classes.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = banded.join(shared, "band").where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
