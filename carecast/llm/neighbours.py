@@ -2,7 +2,7 @@
 
 The trees are grown on a bounded sample and sent to every task; every vector is then filed
 under its leaf of each tree. A query walks all trees through one priority queue, nearest
-splits first, until the leaves it has reached hold the wanted share of the table. Queries
+splits first, until the leaves it has reached hold the wanted share of the distinct vectors. Queries
 meet vectors leaf by leaf, where inner products are computed exactly.
 """
 
@@ -26,12 +26,15 @@ QUERY_BLOCK = 2000
 
 @dataclass
 class Forest:
-    """Split planes of all trees; a child number below zero is leaf ``-child - 1``."""
+    """Split planes of all trees; a child number below zero is leaf ``-child - 1``.
+
+    ``members`` has a row per leaf that marks the sample's vectors in it.
+    """
     roots: list[int]
     planes: np.ndarray
     offsets: np.ndarray
     children: np.ndarray
-    leaf_share: np.ndarray
+    members: np.ndarray
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Leaf of every vector in every tree."""
@@ -44,18 +47,23 @@ class Forest:
             out[:, t] = -at - 1
         return out
 
-    def search(self, vectors: np.ndarray, share: float) -> list[list[int]]:
-        """Leaves that each query visits, until they hold ``share`` of the rows, counted once per tree."""
+    def search(self, vectors: np.ndarray, share: float, least: int) -> list[list[int]]:
+        """Leaves that each query visits, until they hold ``share`` of the sample and ``least`` vectors of it.
+
+        A vector counts once, however many trees lead to it.
+        """
         margins = vectors @ self.planes.T - self.offsets
+        wanted = max(share * self.members.shape[1], least)
         found = []
         for margin in margins:
-            queue, leaves, seen = [(0.0, root) for root in self.roots], [], 0.0
+            queue, leaves = [(0.0, root) for root in self.roots], []
             heapq.heapify(queue)
-            while queue and seen < share:
+            seen = np.zeros(self.members.shape[1], bool)
+            while queue and np.count_nonzero(seen) < wanted:
                 far, node = heapq.heappop(queue)
                 if node < 0:
                     leaves.append(-node - 1)
-                    seen += self.leaf_share[-node - 1]
+                    seen |= self.members[-node - 1]
                     continue
                 m = float(margin[node])
                 left, right = self.children[node].tolist()
@@ -68,7 +76,7 @@ class Forest:
 def grow_forest(sample: np.ndarray, trees: int, leaves: int, seed: int = 11) -> Forest:
     """Split at the median along the line between two random vectors, until a tree has ``leaves`` leaves."""
     rng = np.random.default_rng(seed)
-    planes, offsets, children, shares = [], [], [], []
+    planes, offsets, children, members = [], [], [], []
 
     def grow(rows: np.ndarray, leaves: int) -> int:
         if leaves > 1 and len(rows) > 1:
@@ -84,28 +92,31 @@ def grow_forest(sample: np.ndarray, trees: int, leaves: int, seed: int = 11) ->
                 children.append((0, 0))
                 children[node] = grow(rows[at <= cut], leaves // 2), grow(rows[at > cut], leaves - leaves // 2)
                 return node
-        shares.append(len(rows) / len(sample))
-        return -len(shares)
+        members.append(np.isin(np.arange(len(sample)), rows))
+        return -len(members)
 
     roots = [grow(np.arange(len(sample)), leaves) for _ in range(trees)]
     width = sample.shape[1]
     return Forest(roots, np.array(planes).reshape(-1, width), np.array(offsets), np.array(children).reshape(-1, 2),
-                  np.array(shares))
+                  np.array(members))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, trees: int = 2, leaves: int = 64,
-                       share: float = 1.1, sample_rows: int = 10_000) -> DataFrame:
+                       share: float = 0.85, sample_rows: int = 10_000) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both frames have ``vec_id`` and ``embedding`` and come from ``usable_vectors``; a query
     never finds its own id. The sample holds the rows with the smallest hashed ids.
-    ``share`` adds up the visited leaves of all trees, so it may exceed 1. It trades time
-    for recall: embeddings with clear clusters need far less than evenly spread ones.
+    Copies of a vector count as one in ``share``, so they take no search away from other
+    rows. It trades time for recall: embeddings with clear clusters need far less than evenly
+    spread ones. A query finds fewer than ``k`` only if there are no more.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    forest = grow_forest(np.array([r["embedding"] for r in sample]), trees, leaves)
+    forest = grow_forest(np.unique([r["embedding"] for r in sample], axis=0), trees, leaves)
+    # room for the query itself and for rows that rounding files in the next leaf
+    least = 2 * (k + 1)
 
     @F.pandas_udf("array<int>")
     def filed_under(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -115,7 +126,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, trees: in
     @F.pandas_udf("array<int>")
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for b in batches:
-            yield pd.Series(forest.search(matrix(b), share))
+            yield pd.Series(forest.search(matrix(b), share, least))
 
     filed = vectors.select("vec_id", "embedding", F.explode(filed_under("embedding")).alias("leaf"))
     # names of their own: both frames may come from one table
