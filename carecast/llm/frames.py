@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecast.session import checkpoint_dir
@@ -33,9 +33,12 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string")) % 5 == 0, F.lit(False))
 
 
-def learning_sample(docs: DataFrame, labels: DataFrame, label_cols: list[str], rows: int) -> DataFrame:
+def learning_sample(docs: DataFrame, labels: DataFrame, label_cols: list[str], rows: int,
+                    per_label: bool = False) -> DataFrame:
     """Text, id and labels of at most ``rows`` labelled documents outside the held-out fifth.
 
+    With ``per_label`` that many are taken for each combination of labels, so rare ones are learned too.
+
     The documents are those whose hashed ids are smallest, so the choice does not depend
     on how the tables are laid out. Rows with a null id or label are left out; of several
     rows with one id the smallest text and the smallest labels count.
@@ -43,8 +46,17 @@ def learning_sample(docs: DataFrame, labels: DataFrame, label_cols: list[str], r
     usable = F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
     for c in label_cols:
         usable &= F.col(c).isNotNull()
-    chosen = (labels.where(usable).groupBy("doc_id").agg(*[F.min(c).alias(c) for c in label_cols])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    labelled = labels.where(usable).groupBy("doc_id").agg(*[F.min(c).alias(c) for c in label_cols])
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if per_label:
+        # hashes are spread evenly: about twice the wanted rows pass, so no large group is sorted whole
+        sizes = labelled.groupBy(*label_cols).agg(F.count(F.lit(1)).alias("size"))
+        place = (order[0] / F.lit(2.0 ** 64) + 0.5) * F.col("size")
+        rank = F.row_number().over(Window.partitionBy(*label_cols).orderBy(*order))
+        chosen = (labelled.join(F.broadcast(sizes), label_cols).where(place <= 2 * rows + 50)
+                  .select("doc_id", *label_cols, rank.alias("rank")).where(F.col("rank") <= rows).drop("rank"))
+    else:
+        chosen = labelled.orderBy(*order).limit(rows)
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id", *label_cols).agg(F.min("text").alias("text")))
 

@@ -144,9 +144,9 @@ class LanguageModel:
 
 
 def fit_language(docs: DataFrame, path: str, sample_rows: int = 4000, smoothing: float = 0.5) -> LanguageModel:
-    """Count each piece wherever it occurs in at most ``sample_rows`` documents of known language."""
+    """Count each piece wherever it occurs in at most ``sample_rows`` documents of each language."""
     known = docs.select("doc_id", "lang")
-    sample = learning_sample(docs, known, ["lang"], sample_rows)
+    sample = learning_sample(docs, known, ["lang"], sample_rows, per_label=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(path)
