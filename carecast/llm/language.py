@@ -1,8 +1,8 @@
 """Language identification by unigram pieces, summed over every way to segment a text.
 
 Each language has a probability for every piece of a fixed public vocabulary. A word's
-likelihood is the sum over all its segmentations into pieces, found by the forward
-algorithm; a text's is the product over its words. Words are scored together, all
+likelihood, with the space before it, is the sum over all its segmentations into pieces,
+found by the forward algorithm; a text's is the product over its words. Words are scored together, all
 languages at once, and each distinct word once per task.
 """
 
@@ -22,18 +22,21 @@ from carecast.llm.frames import held_out, learning_sample, read_table, slices
 from carecast.llm.vocabulary import MULTILINGUAL_RANKS, token_ranks, vocabulary_path
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8
 LETTER = re.compile(r"[^\W\d_]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-WORD_PART = 48
+WORD_PART = 256
+GROUP_BYTES = 200_000
+RESCALE_EVERY = 24  # bytes; the product of as many rare pieces is still a normal number
 CACHED_WORDS = 300_000
 
 
 class Pieces:
-    """Looks up the vocabulary's pieces of up to ``LONGEST_PIECE`` bytes inside many words at once."""
+    """Looks up the vocabulary's pieces inside many words at once."""
 
     def __init__(self, path: str):
-        pieces = [p for p in token_ranks(path) if len(p) <= LONGEST_PIECE]
+        pieces = list(token_ranks(path))
+        self.lengths = set(map(len, pieces))
+        self.longest = max(self.lengths)
         hashes = np.zeros(len(pieces), np.uint64)
         for i, p in enumerate(pieces):
             h = 0
@@ -48,36 +51,41 @@ class Pieces:
     def __len__(self):
         return len(self.order)
 
-    def ending_at_each_byte(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, end positions, piece numbers) for each piece length.
+    def inside(self, data: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, ends, lengths and numbers of all pieces that end in the ``WORD_PART`` bytes after ``start``.
 
         ``data`` holds a word per row, padded with zeros, which no piece here contains.
+        Pieces may begin before ``start``; ends count from there.
         """
+        first = max(0, start - self.longest + 1)
+        data = data[:, first:start + WORD_PART]
         codes = data.astype(np.uint64) + np.uint64(1)
-        h = np.zeros_like(codes)
-        for length in range(1, LONGEST_PIECE + 1):
-            if length > data.shape[1]:
-                return
-            h = (h[:, :-1] if length > 1 else h) + codes[:, length - 1:]
-            h = h * MULTIPLIER
+        h, found = np.zeros_like(codes), []
+        for length in range(1, min(self.longest, data.shape[1]) + 1):
+            h = ((h[:, :-1] if length > 1 else h) + codes[:, length - 1:]) * MULTIPLIER
+            if length not in self.lengths:
+                continue
             rows, starts = np.nonzero(self.maybe[h >> np.uint64(42)] & (data[:, length - 1:] > 0))
             wanted = h[rows, starts]
             at = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
-            hit = self.hashes[at] == wanted
-            yield length, np.stack([rows[hit], starts[hit] + length]), self.order[at[hit]]
-
-
-def padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Words as rows of bytes; longer ones than ``WORD_PART`` are cut into parts. Returns (rows, word of each row)."""
-    parts, owner = [], []
-    for i, w in enumerate(words):
-        b = w.encode("utf-8", "replace").replace(b"\0", b" ")
-        for k in range(0, len(b), WORD_PART):
-            parts.append(b[k:k + WORD_PART])
-            owner.append(i)
-    width = max(map(len, parts), default=1)
-    return (np.frombuffer(b"".join(p.ljust(width, b"\0") for p in parts), np.uint8).reshape(-1, width),
-            np.array(owner, np.int64))
+            ends = starts + (length + first - start)
+            hit = (self.hashes[at] == wanted) & (ends > 0)
+            found.append((rows[hit], ends[hit], np.full(hit.sum(), length), self.order[at[hit]]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def groups(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words with a space before each, as rows of bytes: (word numbers, byte lengths, rows), shortest first."""
+    coded = [b" " + w.encode("utf-8", "replace").replace(b"\0", b" ") for w in words]
+    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+    order, at = np.argsort(lengths, kind="stable"), 0
+    while at < len(order):
+        size = lengths[order[at:]]
+        n = max(1, int(np.searchsorted(size * np.arange(1, len(size) + 1), GROUP_BYTES, "right")))
+        chosen, width = order[at:at + n], int(size[n - 1])
+        yield chosen, size[:n], np.frombuffer(b"".join(coded[i].ljust(width, b"\0") for i in chosen),
+                                              np.uint8).reshape(-1, width)
+        at += n
 
 
 @dataclass
@@ -90,25 +98,35 @@ class LanguageModel:
     def word_scores(self, pieces: Pieces, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language, over all segmentations."""
         out = np.zeros((len(words), len(self.languages)))
-        for k in range(0, len(words), 20_000):
-            data, owner = padded(words[k:k + 20_000])
+        for numbers, lengths, data in groups(words):
             n, width = data.shape
-            forward = np.zeros((width + 1, n, len(self.languages)))
-            forward[0] = 1
-            arcs = [(length, *ends, found) for length, ends, found in pieces.ending_at_each_byte(data)]
-            by_end = [[] for _ in range(width + 1)]
-            for length, rows, ends, found in arcs:
-                order = np.argsort(ends, kind="stable")
-                cuts = np.searchsorted(ends[order], np.arange(width + 2))
-                for end in range(length, width + 1):
-                    part = order[cuts[end]:cuts[end + 1]]
-                    if len(part):
-                        by_end[end].append((length, rows[part], found[part]))
-            for end in range(1, width + 1):
-                for length, rows, found in by_end[end]:
-                    forward[end, rows] += forward[end - length, rows] * self.probabilities[found]
-            lengths = (data > 0).sum(1)
-            np.add.at(out[k:k + 20_000], owner, np.log(forward[lengths, np.arange(n)] + 1e-300))
+            back = min(pieces.longest, width)
+            # forward[back + e] is for the first e bytes of a part; the places before it come from the last part
+            forward = np.zeros((back + min(WORD_PART, width) + 1, n, len(self.languages)))
+            forward[back] = 1
+            taken_out = np.zeros((n, len(self.languages)))
+            for start in range(0, width, WORD_PART):
+                rows, ends, sizes, found = pieces.inside(data, start)
+                order = np.argsort(ends * n + rows, kind="stable")
+                rows, ends, sizes, found = rows[order], ends[order], sizes[order], found[order]
+                cuts = np.searchsorted(ends, np.arange(WORD_PART + 2))
+                done = np.searchsorted(lengths, start + np.arange(WORD_PART + 2))
+                for end in range(1, min(WORD_PART, width - start) + 1):
+                    part = slice(cuts[end], cuts[end + 1])
+                    row = rows[part]
+                    terms = forward[back + end - sizes[part], row] * self.probabilities[found[part]]
+                    # every single byte is a piece, so each unfinished word has a term here
+                    first = np.flatnonzero(np.diff(row, prepend=-1))
+                    forward[back + end, row[first]] = np.add.reduceat(terms, first)
+                    over = slice(done[end], done[end + 1])
+                    out[numbers[over]] = np.log(forward[back + end, over]) + taken_out[over]
+                    if end % RESCALE_EVERY == 0 or end == WORD_PART:
+                        recent = forward[end + 1:back + end + 1, done[end + 1]:]
+                        top = recent.max(0)
+                        recent /= top
+                        taken_out[done[end + 1]:] += np.log(top)
+                if start + WORD_PART < width:
+                    forward[:back + 1] = forward[WORD_PART:].copy()
         return out
 
     def predict(self, text: Column) -> Column:
@@ -156,9 +174,9 @@ def fit_language(docs: DataFrame, path: str, sample_rows: int = 4000, smoothing:
                 words = " ".join(t or "" for t, x in zip(b.column("text").to_pylist(), languages, strict=True)
                                  if x == lang).split()
                 total = np.zeros(len(pieces), np.int64)
-                for k in range(0, len(words), 50_000):
-                    for _, _, found in pieces.ending_at_each_byte(padded(words[k:k + 50_000])[0]):
-                        total += np.bincount(found, minlength=len(pieces))
+                for _, _, data in groups(words):
+                    for start in range(0, data.shape[1], WORD_PART):
+                        total += np.bincount(pieces.inside(data, start)[3], minlength=len(pieces))
                 used = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()),
                                                   pa.array(total[used])], names=["lang", "piece", "n"])
