@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carecast.session import checkpoint_dir
+from carecast.session import stored
+
+__all__ = ["WordCache", "held_out", "learning_sample", "read_table", "slices", "stored"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the session's shared checkpoint folder and reread.
-
-    Unlike ``checkpoint()`` this computes the rows only once, and later steps read just
-    the columns they need.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def held_out(id_col: Column) -> Column:
     """Whether a row belongs to the fifth of all ids that no model learns from."""
     return F.coalesce(F.crc32(id_col.cast("string")) % 5 == 0, F.lit(False))
