@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carecast.llm import (byte_pairs, credentials, language, near_duplicates, neighbours, packing, quality, sharding,
-                          top_products, toxicity)
+from carecast.llm import (byte_pairs, credentials, decontamination, language, near_duplicates, neighbours, packing,
+                          quality, sharding, top_products, toxicity, vector_codes, whitening)
 from carecast.llm.frames import read_table
 
 DOCUMENT_JOBS = [packing.packed_sequences, byte_pairs.document_tokens, quality.quality_scores,
                  language.document_languages, toxicity.toxicity_scores, credentials.document_secrets,
-                 near_duplicates.document_groups, sharding.document_shards]
-VECTOR_JOBS = [neighbours.embedding_neighbours, top_products.embedding_products]
-TABLES = ["documents", "labels", "embeddings"]
+                 near_duplicates.document_groups, sharding.document_shards,
+                 decontamination.document_contamination]
+VECTOR_JOBS = [neighbours.embedding_neighbours, top_products.embedding_products,
+               whitening.whitened_embeddings, vector_codes.embedding_codes]
+TABLES = ["documents", "labels", "embeddings", "benchmark"]
 # names that the operators use inside
 CLASHING = ["doc", "text_key", "stays", "copy", "group", "set_id", "rank", "length", "quality", "toxic", "p"]
 SENTENCE = "The nurse on the late shift wrote down what every resident had eaten and how they slept. "
@@ -48,6 +50,7 @@ def odd_dir(spark, small_dir, odd_documents, tmp_path_factory):
     labels = read_table(spark, small_dir, "labels")
     nulls = spark.createDataFrame([(None,), (90001,)], "doc_id long")
     labels.union(labels).unionByName(nulls, allowMissingColumns=True).write.parquet(f"{folder}/labels.parquet")
+    read_table(spark, small_dir, "benchmark").write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 
