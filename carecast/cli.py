@@ -6,6 +6,8 @@ Examples::
     python -m carecast.cli validate /data/src /data/out/checked
     python -m carecast.cli train /data/out/panel /data/out/model --seed 42
     python -m carecast.cli score /data/out/panel /data/out/model/bundle /data/out/predictions
+    python -m carecast.cli score-latest /data/src /data/out/model/bundle /data/out/latest
+    python -m carecast.cli triage /data/src /data/out/model/bundle /data/out/triage
     python -m carecast.cli compare /data/out/panel /data/out/compare
     python -m carecast.cli cost /data/out/compare /data/out/cost_summary
 """
@@ -47,6 +49,17 @@ def main(argv=None) -> None:
     p.add_argument("bundle_path")
     p.add_argument("out_path")
 
+    for name, text in (("score-latest", "score each resident's newest week with a saved bundle"),
+                       ("triage", "list per facility whom to look after first in the coming week")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("source_dir")
+        p.add_argument("bundle_path")
+        p.add_argument("out_path")
+
+    p = sub.add_parser("strategies", help="train the claim strategies on a panel, price them on later weeks")
+    p.add_argument("panel_path")
+    p.add_argument("out_dir")
+
     p = sub.add_parser("compare", help="compare main, logistic and prior models; write predictions and metrics")
     p.add_argument("panel_path")
     p.add_argument("out_dir")
@@ -71,6 +84,16 @@ def main(argv=None) -> None:
     elif args.command == "score":
         from carecast.plans.bundle import score_job
         score_job(spark, args.panel_path, args.bundle_path, args.out_path)
+    elif args.command == "score-latest":
+        from carecast.plans.modeling import score_latest_job
+        score_latest_job(spark, args.source_dir, args.bundle_path, args.out_path)
+    elif args.command == "triage":
+        from carecast.plans.decisions import triage_job
+        triage_job(spark, args.source_dir, args.bundle_path, args.out_path)
+    elif args.command == "strategies":
+        from carecast.plans.decisions import strategy_cost_run
+        from carecast.plans.modeling import model_data_from_table
+        strategy_cost_run(model_data_from_table(spark, args.panel_path), args.out_dir).show(truncate=False)
     elif args.command == "compare":
         from carecast.plans.modeling import model_comparison_job
         claim, kind = model_comparison_job(spark, args.panel_path, args.out_dir, args.claim_main, args.type_main)

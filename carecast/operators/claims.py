@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecast.functions.calendar import week_end, week_start
@@ -120,3 +120,37 @@ def weekly_claims(enriched: DataFrame) -> DataFrame:
                     "incident_type_primary", "injury_count_sum", "admission_count_sum",
                     "transfer_count_sum", "had_injury_week", "had_admission_week",
                     "had_transfer_week", F.lit(1).cast("tinyint").alias("is_claim_week")))
+
+
+def weekly_primary_types(incidents: DataFrame) -> DataFrame:
+    """The commonest cleaned type of each resident's incidents per week (smallest on ties)."""
+    typed = valid_incidents(incidents).select("resident_id", week_start("occurred_at").alias("week_start"),
+                                              clean_label("incident_type").alias("incident_type"))
+    return (typed.groupBy("resident_id", "week_start")
+            .agg(F.mode("incident_type", deterministic=True).alias("incident_type_primary")))
+
+
+def unexplained_events(events: DataFrame, incidents: DataFrame, days: int = 7) -> DataFrame:
+    """Hospital events that no incident of the resident explains, with the latest earlier incident.
+
+    ``events`` has ``source``, ``event_id``, ``resident_id``, ``facility_id`` and ``effective_date``, all
+    but the facility set. An incident explains what starts up to ``days`` days after it, if the
+    facilities agree or one is unknown. Events and incidents are put in one order of time per
+    resident, so each event looks back once however many incidents there are.
+    """
+    reports = (incidents.where(F.col("resident_id").isNotNull() & F.col("occurred_at").isNotNull())
+               .select("resident_id", "facility_id", F.col("occurred_at").alias("at"), F.col("occurred_at").alias("reported"))
+               .distinct())
+    both = events.withColumn("at", F.col("effective_date")).unionByName(reports, allowMissingColumns=True)
+    # an incident at the very time of the event comes first
+    order = [F.col("at"), F.col("source").isNotNull()]
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    anywhere = Window.partitionBy("resident_id").orderBy(*order).rowsBetween(*so_far)
+    here = Window.partitionBy("resident_id", "facility_id").orderBy(*order).rowsBetween(*so_far)
+    seen = both.withColumns({
+        "last_incident_at": F.max("reported").over(anywhere),
+        "_unplaced": F.max(F.when(F.col("facility_id").isNull(), F.col("reported"))).over(anywhere),
+        "_here": F.max("reported").over(here)})
+    matching = F.when(F.col("facility_id").isNull(), F.col("last_incident_at")).otherwise(F.greatest("_unplaced", "_here"))
+    explained = F.coalesce(matching >= F.col("effective_date") - F.expr(f"INTERVAL {int(days)} DAYS"), F.lit(False))
+    return seen.where(F.col("source").isNotNull() & ~explained).select(*events.columns, "last_incident_at")

@@ -8,9 +8,8 @@ only coefficients, trees and class lists reach the driver.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from carecast.operators.features import balanced_weights, class_counts, prior_ta
 SEED = 42
 LABEL = "_label"
 WEIGHT = "_weight"
+CANDIDATE = "_candidate"
 
 
 def _output_columns(estimator):
@@ -78,47 +78,55 @@ def fit_claim_boosted(train: DataFrame, label: str, rounds: int = 400, depth: in
     return gbt.fit(train.withColumn(LABEL, F.col(label).cast("double")))
 
 
-class OneVsRestBoosted:
-    """Multiclass boosting as one binary boosted model per class, fitted in
-    parallel Spark jobs; class probabilities are normalised to sum to 1."""
+class TypeBoosted:
+    """Boosted claim-type model: one binary ensemble over all types, with the type as a feature.
+
+    It scores every (week, type) pair, and a week's probabilities are the softmax of its scores.
+    """
 
-    def __init__(self, labels, models):
-        self.labels = list(labels)
-        self.models = list(models)
+    def __init__(self, labels, model):
+        self.labels, self.model = list(labels), model
 
     def probabilities(self, df: DataFrame, out: str = "p_type") -> DataFrame:
-        cols = []
-        cur = df
-        for i, m in enumerate(self.models):
-            cur = m.transform(cur).withColumn(f"_p{i}", vector_to_array("_prob")[1]) \
-                .drop("_prob", "_raw", "_pred")
-            cols.append(F.col(f"_p{i}"))
-        total = sum(cols[1:], cols[0])
-        k = len(cols)
-        norm = F.array(*[F.when(total > 0, c / total).otherwise(F.lit(1.0 / k)) for c in cols])
-        return cur.withColumn(out, norm).drop(*[f"_p{i}" for i in range(k)])
+        """``df``, a stored frame, with the type probabilities in label order in ``out``."""
+        whole = F.struct(*df.columns)
+        pairs = _type_pairs(df.select(F.monotonically_increasing_id().alias("_id"), whole.alias("_row"), "features"),
+                            self.labels)
+        score = F.struct(CANDIDATE, vector_to_array("_raw")[1].alias("score"))
+        # the margin is half the log-odds
+        scored = (self.model.transform(pairs).groupBy("_id")
+                  .agg(F.first("_row").alias("_row"), F.sort_array(F.collect_list(score)).alias("_scores")))
+        odds = F.transform("_scores", lambda s: F.exp(2 * (s["score"] - F.array_max("_scores.score"))))
+        total = F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b)
+        return (scored.select("_row", odds.alias("_odds"))
+                .select("_row.*", F.transform("_odds", lambda o: o / total).alias(out)))
+
+
+def _type_pairs(df: DataFrame, labels) -> DataFrame:
+    """Each row once per type, whose number is the last feature, a categorical one."""
+    attributes = {"ml_attr": {"type": "nominal", "name": CANDIDATE, "vals": list(labels)}}
+    number = F.explode(F.sequence(F.lit(0), F.lit(len(labels) - 1)))
+    pairs = (df.withColumn(CANDIDATE, number)
+             .withColumn(CANDIDATE, F.col(CANDIDATE).cast("double").alias(CANDIDATE, metadata=attributes)))
+    joined = VectorAssembler(inputCols=["features", CANDIDATE], outputCol="_pair", handleInvalid="keep")
+    return joined.transform(pairs).drop("features").withColumnRenamed("_pair", "features")
 
 
 def fit_type_boosted(train_pos: DataFrame, label: str, labels, rounds: int = 500, depth: int = 6,
-                     rate: float = 0.05, sample: float = 0.9, seed: int = SEED, parallelism: int = 8):
-    """One boosted binary model per claim type; needs at least two classes."""
+                     rate: float = 0.05, sample: float = 0.9, seed: int = SEED) -> TypeBoosted:
+    """Boosted trees over all claim types at once; needs at least two classes.
+
+    Every training week is paired with every type, and the trees learn which pair is the true
+    one. The number of fitting steps thus does not grow with the number of types.
+    """
     if len(labels) < 2:
         raise ValueError("boosted claim-type model needs at least two classes")
-    data = train_pos.cache()
-
-    def fit(lab):
-        gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=rounds, maxDepth=depth,
-                            stepSize=rate, subsamplingRate=sample, featureSubsetStrategy=str(sample),
-                            seed=seed)
-        _output_columns(gbt)
-        return gbt.fit(data.withColumn(LABEL, (F.col(label).cast("string") == lab).cast("double")))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = list(pool.map(fit, labels))
-    finally:
-        data.unpersist()
-    return OneVsRestBoosted(labels, models)
+    pairs = _type_pairs(label_index(train_pos, label, labels).withColumnRenamed(LABEL, "_true"), labels)
+    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=rounds, maxDepth=depth, stepSize=rate,
+                        subsamplingRate=sample, featureSubsetStrategy=str(sample), seed=seed,
+                        maxBins=max(32, len(labels)))
+    _output_columns(gbt)
+    return TypeBoosted(labels, gbt.fit(pairs.withColumn(LABEL, (F.col("_true") == F.col(CANDIDATE)).cast("double"))))
 
 
 def fit_forest(train: DataFrame, label: str, labels, trees: int, depth: int = 10, seed: int = SEED):
@@ -138,7 +146,7 @@ def claim_probability(model, df: DataFrame, out: str = "p_claim") -> DataFrame:
 
 def type_probabilities(model, df: DataFrame, n_labels: int, out: str = "p_type") -> DataFrame:
     """Add the class-probability array of a multiclass model (padded to ``n_labels``)."""
-    if isinstance(model, OneVsRestBoosted):
+    if isinstance(model, TypeBoosted):
         return model.probabilities(df, out)
     scored = model.transform(df).withColumn(out, vector_to_array("_prob")).drop("_prob", "_raw", "_pred")
     size = F.size(F.col(out))

@@ -58,3 +58,18 @@ def latest_weeks(panel: DataFrame) -> DataFrame:
     by_resident = Window.partitionBy("resident_id")
     return (panel.withColumn("_latest", F.max("week_start").over(by_resident))
             .where(F.col("week_start") == F.col("_latest")).drop("_latest"))
+
+
+def calendar_week_targets(spine: DataFrame, weekly_types: DataFrame) -> DataFrame:
+    """Targets of each resident's weeks from the calendar week right after, at any facility.
+
+    A week gets a row only if the resident is in care in the next one too, so gaps between
+    stays label nothing, and repeated or overlapping stays count once.
+    """
+    weeks = spine.select("resident_id", "week_start").distinct()
+    follows = F.lead("week_start").over(Window.partitionBy("resident_id").orderBy("week_start"))
+    known = weeks.withColumn("_next", follows).where(F.col("_next") == F.date_add("week_start", 7))
+    after = weekly_types.select("resident_id", F.col("week_start").alias("_next"), "incident_type_primary")
+    return known.join(after, ["resident_id", "_next"], "left").select(
+        "resident_id", "week_start", F.col("incident_type_primary").isNotNull().cast("tinyint").alias(TARGET),
+        F.coalesce("incident_type_primary", F.lit(NO_CLAIM)).alias(TYPE_TARGET))

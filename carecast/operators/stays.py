@@ -25,16 +25,17 @@ def open_stay_cutoff(residents: DataFrame):
         F.max(F.greatest("admission_date", "discharge_date", "deceased_date"))).scalar()
 
 
-def stay_windows(residents: DataFrame) -> DataFrame:
+def stay_windows(residents: DataFrame, keep=()) -> DataFrame:
     """One row per enrolment with an admission: ``end_date`` is the earlier of
     discharge and death; open stays end at :func:`open_stay_cutoff`.  Stays that
-    end before they start are dropped; repeated enrolments stay repeated."""
+    end before they start are dropped; repeated enrolments stay repeated. Columns in
+    ``keep`` come along."""
     cutoff = open_stay_cutoff(residents)
     end = F.coalesce(F.least("discharge_date", "deceased_date"), cutoff)
     return (residents
             .where(F.col("admission_date").isNotNull())
             .select("resident_id", "facility_id", "admission_date",
-                    end.alias("end_date"), "date_of_birth")
+                    end.alias("end_date"), "date_of_birth", *keep)
             .where(F.col("end_date") >= F.col("admission_date")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecast.functions.calendar import week_start
@@ -102,3 +102,23 @@ def vital_value_status(vitals: DataFrame) -> DataFrame:
               .when(F.col("vital_type").isNull(), F.lit("missing_type"))
               .when(bad_value, F.lit("bad_value")))
     return vitals.withColumn("reason", reason)
+
+
+def vital_trends(vitals: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each resident's weekly mean per vital type beside the ``weeks`` calendar weeks before it.
+
+    Weeks without readings are neither filled nor skipped over, so a gap leaves fewer
+    baseline weeks. Only earlier weeks count: later readings change nothing.
+    """
+    keys = ["resident_id", "vital_type"]
+    per_time = (usable_vitals(vitals).where(F.col("num").isNotNull())
+                .groupBy(*keys, week_start("measured_at").alias("week_start"), "measured_at").agg(F.avg("num").alias("num")))
+    weekly = per_time.groupBy(*keys, "week_start").agg(F.avg("num").alias("mean_value"))
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("week_start"))
+    earlier = by_day.rangeBetween(-7 * weeks, -7)
+    out = weekly.withColumns({"previous_mean": F.max("mean_value").over(by_day.rangeBetween(-7, -7)),
+                              "baseline_weeks": F.count("mean_value").over(earlier).cast("int"),
+                              "baseline_mean": F.avg("mean_value").over(earlier)})
+    ratio = F.when(F.col("baseline_mean") != 0, F.col("mean_value") / F.col("baseline_mean"))
+    return out.select("resident_id", "week_start", "vital_type", "mean_value", "previous_mean", "baseline_weeks",
+                      "baseline_mean", ratio.alias("baseline_ratio"))

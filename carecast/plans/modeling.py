@@ -19,11 +19,13 @@ from carecast.functions.text import quoted
 from carecast.operators import features as fx
 from carecast.operators import metrics, models
 from carecast.operators.costing import attach_type_predictions
+from carecast.operators.matrix import fit_matrix
 from carecast.operators.panel import TARGET, TYPE_TARGET, latest_weeks
 from carecast.operators.profile import union_all
 from carecast.plans import bundle as bundles
 from carecast.plans.panel import panel_frame
 from carecast.session import checkpoint_dir, checkpointed, stored
+from carecast.sources.tables import path_exists, write_table
 
 KEYS = ("resident_id", "week_start")
 EVAL_SPLITS = ("val", "test")
@@ -161,6 +163,25 @@ def one_hot_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(md.fitted[1].slot_table(), "feature string, level string, slot int, offset int")
 
 
+def write_feature_matrix(panel: DataFrame, out_dir: str) -> DataFrame:
+    """Write the model-ready matrix of a stored panel and the name of each position.
+
+    ``out_dir`` gets the tables ``matrix`` and ``positions``; all fills and levels come from
+    training weeks. Returns the written matrix.
+    """
+    spark, tagged = panel.sparkSession, fx.with_split(panel)
+    spec = fit_matrix(fx.training_rows(tagged), *fx.feature_columns(tagged))
+    write_table(tagged.select(*KEYS, "split", TARGET, TYPE_TARGET, spec.features().alias("features")), f"{out_dir}/matrix")
+    write_table(spark.createDataFrame(spec.positions(), "position int, feature string, level string").coalesce(1),
+                f"{out_dir}/positions")
+    return spark.read.parquet(f"{out_dir}/matrix")
+
+
+def model_feature_matrix(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The panel as a matrix without gaps: training medians and modes, one-hot categories."""
+    return write_feature_matrix(stored(panel_frame(spark, source_dir), "panel"), out_dir or _scratch(spark, "matrix"))
+
+
 def claim_type_label_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alphabetical index of the claim types among positive training rows."""
     md = model_data(spark, source_dir)
@@ -197,8 +218,8 @@ def _claim_scores(md: ModelData, model, out="p_claim") -> DataFrame:
     return models.claim_probability(model, md.rows(EVAL_SPLITS), out).select(*KEYS, "split", TARGET, out)
 
 
-def _type_scores(md: ModelData, model) -> DataFrame:
-    scored = models.type_probabilities(model, md.rows(EVAL_SPLITS, positive=True), len(md.type_labels))
+def _type_scores(md: ModelData, model, positive: bool = True) -> DataFrame:
+    scored = models.type_probabilities(model, md.rows(EVAL_SPLITS, positive), len(md.type_labels))
     best, top = models.argmax_label("p_type", md.type_labels)
     return scored.select(*KEYS, "split", TYPE_TARGET, best.alias("y_type_pred"), top.alias("p_type_max"), "p_type")
 
@@ -248,7 +269,7 @@ def claim_type_logit_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def claim_type_boosted_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Boosted claim-type model (one 500-round boosted model per type, normalised)."""
+    """Boosted claim-type model (500 rounds over all types at once, softmax probabilities)."""
     return _type_model_job(spark, source_dir, lambda md: fit_type_main(md, "boosted"))
 
 
@@ -328,6 +349,14 @@ def export_claim_predictions(spark: SparkSession, source_dir: str, out_dir: str
     return rows
 
 
+def _write_type_tables(rows: DataFrame, out_dir: str) -> None:
+    """One table per split with rows. A split without rows writes none, but empties one that an earlier run left."""
+    for s in EVAL_SPLITS:
+        part, path = rows.where(F.col("split") == s).drop("split"), f"{out_dir}/{s}_claim_type_predictions"
+        if not part.isEmpty() or path_exists(rows.sparkSession, path):
+            write_table(part, path)
+
+
 def _main_type_predictions(md: ModelData, kind="forest") -> DataFrame:
     scores = _type_scores(md, fit_type_main(md, kind)).withColumnRenamed(TYPE_TARGET, "y_type_true")
     return stored(scores, "type-scores")
@@ -335,14 +364,11 @@ def _main_type_predictions(md: ModelData, kind="forest") -> DataFrame:
 
 def export_claim_type_predictions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main type model's predictions on true-claim val and test weeks, with class
-    probabilities; with ``out_dir`` one table per non-empty split."""
+    probabilities; with ``out_dir`` one table per split."""
     md = model_data(spark, source_dir)
     rows = _main_type_predictions(md)
     if out_dir:
-        for s in EVAL_SPLITS:
-            part = rows.where(F.col("split") == s).drop("split")
-            if not part.isEmpty():
-                part.write.mode("overwrite").parquet(f"{out_dir}/{s}_claim_type_predictions")
+        _write_type_tables(rows, out_dir)
     return rows
 
 
@@ -472,9 +498,7 @@ def model_comparison_job(spark: SparkSession, panel_path: str, out_dir: str, cla
     for s in EVAL_SPLITS:
         claims.where(F.col("split") == s).drop("split").write.mode("overwrite") \
             .parquet(f"{out_dir}/{s}_claim_predictions")
-        part = types.where(F.col("split") == s).drop("split")
-        if not part.isEmpty():
-            part.write.mode("overwrite").parquet(f"{out_dir}/{s}_claim_type_predictions")
+    _write_type_tables(types, out_dir)
     _claim_board(md, claims, thr).write.mode("overwrite").parquet(f"{out_dir}/metrics_claim")
     _type_board(md, types).write.mode("overwrite").parquet(f"{out_dir}/metrics_claim_type")
     return spark.read.parquet(f"{out_dir}/metrics_claim"), spark.read.parquet(f"{out_dir}/metrics_claim_type")

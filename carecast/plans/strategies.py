@@ -9,6 +9,7 @@ from pyspark.sql import Window
 
 from carecast.functions.claims import RTH_TYPE, claim_cost, normalize_claim_type
 from carecast.operators import costing, metrics
+from carecast.operators.calibration import calibrate
 from carecast.plans import sqlparts as q
 from carecast.sources.tables import load_table, path_exists, read_table, write_table
 
@@ -114,16 +115,16 @@ def distinct_scored_observations(spark: SparkSession, source_dir: str) -> DataFr
 def incident_cost_by_facility_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incident volume and assumed claim cost per facility and calendar month; each
     incident id counts once, as its latest report."""
-    one = _latest_reports(spark, source_dir).withColumn("_type", normalize_claim_type("incident_type"))
+    one = latest_reports(load_table(spark, source_dir, "incidents")).withColumn("_type", normalize_claim_type("incident_type"))
     return (one.groupBy("facility_id", F.trunc(F.to_date("occurred_at"), "month").alias("month_start"))
             .agg(F.countDistinct("incident_id").alias("incidents"),
                  F.sum(claim_cost("_type")).alias("claim_cost"),
                  F.count(F.when(F.col("_type") == RTH_TYPE, 1)).alias("rth_incidents")))
 
 
-def _latest_reports(spark, source_dir):
-    inc = load_table(spark, source_dir, "incidents").where(
-        F.col("incident_id").isNotNull() & F.col("occurred_at").isNotNull())
+def latest_reports(incidents: DataFrame) -> DataFrame:
+    """Each incident id once, as last reported."""
+    inc = incidents.where(F.col("incident_id").isNotNull() & F.col("occurred_at").isNotNull())
     latest = Window.partitionBy("incident_id").orderBy(
         F.col("reported_at").desc_nulls_last(), F.col("incident_type").asc_nulls_last())
     return inc.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
@@ -132,7 +133,7 @@ def _latest_reports(spark, source_dir):
 def facility_claim_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each canonical claim type among a facility's incidents per calendar
     quarter (each incident id once, as its latest report), to compare risk profiles."""
-    one = _latest_reports(spark, source_dir).withColumn("claim_type", normalize_claim_type("incident_type"))
+    one = latest_reports(load_table(spark, source_dir, "incidents")).withColumn("claim_type", normalize_claim_type("incident_type"))
     counts = (one.groupBy("facility_id", F.trunc(F.to_date("occurred_at"), "quarter").alias("quarter_start"),
                           "claim_type")
               .agg(F.count(F.lit(1)).alias("incidents")))
@@ -147,6 +148,18 @@ def tune_claim_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.tune_threshold(val, "y_claim_true", "p_claim_pred", by=["strategy"])
 
 
+def intervention_policy_search(spark: SparkSession, source_dir: str, shares=(5, 10, 20, 30)) -> DataFrame:
+    """Cost of acting above each threshold, or on each week's highest scores, ranked on validation weeks."""
+    return costing.policy_search(predictions(spark, source_dir), metrics.threshold_grid(), shares)
+
+
+def calibrated_claim_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test-week claim scores as probabilities that match the claim rates of validation weeks."""
+    pred = predictions(spark, source_dir)
+    test = pred.where(F.col("split") == "test").select("strategy", "resident_id", "week_start", "p_claim_pred")
+    return calibrate(pred.where(F.col("split") == "val"), test, "strategy", "y_claim_true", "p_claim_pred", "p_calibrated")
+
+
 def roc_auc_by_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact ROC AUC of each strategy's claim score, per split."""
     return metrics.ranking_metrics(predictions(spark, source_dir), "y_claim_true", "p_claim_pred", BY) \
@@ -388,3 +401,22 @@ c AS (SELECT facility_id, CAST(date_trunc('quarter', occurred_at) AS DATE) AS qu
       FROM one GROUP BY ALL)
 SELECT *, incidents / sum(incidents) OVER (PARTITION BY facility_id, quarter_start) AS share FROM c
 """
+
+INTERVENTION_POLICY_SEARCH_SQL = f"""
+WITH {ROW_COSTS_CTE},
+p AS (SELECT *, row_number() OVER (PARTITION BY split, strategy, week_start ORDER BY p_claim_pred DESC, resident_id) AS place,
+             count(*) OVER (PARTITION BY split, strategy, week_start) AS n FROM costed),
+acts AS (
+  SELECT split, strategy, 'threshold' AS rule, CAST(k AS INTEGER) AS setting, actual_cost AS c,
+         CAST(p_claim_pred >= 0.05::DOUBLE + k * ((0.95::DOUBLE - 0.05::DOUBLE) / 36) AS INTEGER) AS a FROM p CROSS JOIN range(37) r(k)
+  UNION ALL
+  SELECT split, strategy, 'share', s, actual_cost, CAST(place <= floor(n * s / 100) AS INTEGER)
+  FROM p CROSS JOIN (VALUES (5), (10), (20), (30)) v(s)),
+t AS (SELECT split, strategy, rule, setting, count(*) AS rows, CAST(sum(a) AS BIGINT) AS intervened_rows,
+             round(sum(c), 2) AS baseline_cost, round(sum(c * (1 - 0.5 * a) + 250 * a), 2) AS policy_cost
+      FROM acts GROUP BY ALL),
+r AS (SELECT strategy, rule, setting,
+             CAST(row_number() OVER (ORDER BY policy_cost, strategy, rule, setting) AS INTEGER) AS val_rank
+      FROM t WHERE split = 'val')
+SELECT t.*, round(baseline_cost - policy_cost, 2) AS savings, val_rank FROM t LEFT JOIN r USING (strategy, rule, setting)
+"""
