@@ -108,7 +108,7 @@ def _type_pairs(df: DataFrame, labels) -> DataFrame:
     number = F.explode(F.sequence(F.lit(0), F.lit(len(labels) - 1)))
     pairs = (df.withColumn(CANDIDATE, number)
              .withColumn(CANDIDATE, F.col(CANDIDATE).cast("double").alias(CANDIDATE, metadata=attributes)))
-    joined = VectorAssembler(inputCols=["features", CANDIDATE], outputCol="_pair", handleInvalid="keep")
+    joined = VectorAssembler(inputCols=["features", CANDIDATE], outputCol="_pair")
     return joined.transform(pairs).drop("features").withColumnRenamed("_pair", "features")
 
 
