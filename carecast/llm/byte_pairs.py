@@ -19,10 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecast.llm.frames import read_table, slices
-from carecast.llm.vocabulary import ENGLISH_RANKS, encoding, vocabulary_path
+from carecast.llm.vocabulary import ENGLISH_RANKS, SPACE, encoding, token_ids, vocabulary_path
 
-# White space as the tokenizer's split pattern sees it (the Unicode property White_Space).
-SPACE = "\t-\r \x85\xa0  -     　"
 SEAM = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 PART_CHARS = 1024
 PART_TOKENS = 4096
@@ -33,9 +31,11 @@ class TreeEncoder:
     """Encodes one text after another with the vocabulary in ``path``."""
 
     def __init__(self, path: str, part_chars: int = PART_CHARS):
-        self.codec, self.part_chars = encoding(path), part_chars
+        self.path, self.codec, self.part_chars = path, encoding(path), part_chars
 
     def part(self, text: str) -> np.ndarray:
+        if len(text) > self.part_chars:
+            return np.array(token_ids(self.path, text), np.uint32)
         return self.codec.encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, np.uint32)
 
     def encode(self, text: str) -> np.ndarray:
@@ -86,12 +86,12 @@ def encode_texts(text: Column, path: str) -> Column:
     """Token ids (array<int>) of each whole text; a null text gives no tokens."""
 
     @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TreeEncoder(path)
         for texts in slices(batches):
             yield texts.map(lambda t: encoder.encode(t).view(np.int32))
 
-    return token_ids(F.coalesce(text, F.lit("")))
+    return encoded(F.coalesce(text, F.lit("")))
 
 
 def decode_tokens(ids: Column, path: str) -> Column:

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecast.llm.frames import WordCache, read_table, stored
-from carecast.llm.vocabulary import ENGLISH_RANKS, encoding, vocabulary_path
+from carecast.llm.vocabulary import ENGLISH_RANKS, encoding, token_ids, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = bytes(4)
+# In a text this is one token, the first id after the ranks.
+SPECIAL = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
 
@@ -36,17 +38,20 @@ class TokenBytes:
     """
 
     def __init__(self, path: str):
-        self.codec = encoding(path)
+        self.path, self.special = path, struct.pack("<I", encoding(path).n_vocab)
         self.words = WordCache(self._after_space, limit=200_000)
 
     def whole(self, text: str) -> bytes:
-        ids = self.codec.encode_ordinary(text)
+        ids = token_ids(self.path, text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _after_space(self, word: str) -> bytes | None:
         return None if not word or word[-1].isspace() else self.whole(f" {word}")
 
     def encode(self, text: str) -> bytes:
+        return self.special.join(map(self._encode, text.split(SPECIAL)))
+
+    def _encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         self.words.trim()
         found = list(map(self.words.__getitem__, rest))
