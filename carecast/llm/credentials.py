@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Names whose values are judged by guess cost, then the value: quoted, or up to white space.
+# Names whose values are judged by guess cost, then the value: quoted, or up to white space. Up to eight
+# more parts may follow in a name, as in SECRET_KEY or aws_secret_access_key.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api_?key|credentials?|auth_?key|private_?key)"""
+                     r"""(?:[_-][a-z0-9]{1,32}){0,8}"""
                      r"""["']?\x20*[:=]\x20*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"']{6,}))""",
                      re.IGNORECASE | re.ASCII)
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
@@ -69,7 +72,8 @@ def _walk_end(text: str, start: int) -> int:
 
 
 def guess_bits(value: str, words: dict[str, float]) -> float:
-    """Least bits over all segmentations of ``value``; each further segment costs one bit.
+    """Least bits over all segmentations of ``value``; each further segment costs one bit,
+    but characters tried by brute force cost only their own.
 
     Repeats and keyboard walks are tried only from the first ``LONGEST_WORD`` places of a run.
     No other segment reaches further into one, and starting later costs no less, so the
@@ -105,6 +109,17 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
     return best[n]
 
 
+def _joined(spans: list[tuple[int, int, str]]) -> list[list[int]]:
+    """Start and end of the runs that overlapping or touching spans form, in order."""
+    runs: list[list[int]] = []
+    for start, end, _ in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return runs
+
+
 def find_secrets(text: str, words: dict[str, float]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, in characters, by start and then kind.
 
@@ -117,13 +132,12 @@ def find_secrets(text: str, words: dict[str, float]) -> list[tuple[int, int, str
     if any(h in lower for h in ASSIGN_HINTS):
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if any(h in lower for h in CONTEXT_HINTS):
-        fixed = sorted(found)
+        runs = _joined(found)
+        starts = [r[0] for r in runs]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            covered = start
-            for s, e, _ in fixed:
-                if s <= covered:
-                    covered = max(covered, e)
+            at = bisect_right(starts, start)
+            covered = max(start, runs[at - 1][1]) if at else start
             if covered < end and (start < covered and m.lastindex < 3
                                   or guess_bits(text[start:end], words) >= HARD_TO_GUESS):
                 found.append((start, end, "guess"))
