@@ -12,13 +12,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carecast.llm.frames import WordCache, read_table, stored
+from carecast.llm.frames import read_table, stored
 from carecast.llm.vocabulary import ENGLISH_RANKS, encoding, token_ids, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
@@ -29,41 +28,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
-class TokenBytes:
-    """Token ids of a text as little-endian 32-bit integers, remembering each word's ids.
-
-    A space that follows a visible character always begins a new match of the split
-    pattern, so the words between such spaces can be encoded on their own. Texts with
-    any other white space before a space are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        self.path, self.special = path, struct.pack("<I", encoding(path).n_vocab)
-        self.words = WordCache(self._after_space, limit=200_000)
-
-    def whole(self, text: str) -> bytes:
-        ids = token_ids(self.path, text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _after_space(self, word: str) -> bytes | None:
-        return None if not word or word[-1].isspace() else self.whole(f" {word}")
-
-    def encode(self, text: str) -> bytes:
-        return self.special.join(map(self._encode, text.split(SPECIAL)))
-
-    def _encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        self.words.trim()
-        found = list(map(self.words.__getitem__, rest))
-        if rest and (not first or first[-1].isspace() or None in found):
-            return self.whole(text)
-        return self.whole(first) + b"".join(found)
-
-
-@lru_cache(maxsize=2)
-def token_bytes(path: str) -> TokenBytes:
-    """One encoder for all tasks of a worker process, so that later tasks know most words."""
-    return TokenBytes(path)
+def token_bytes(path: str, text: str) -> bytes:
+    """Token ids of a whole text as little-endian 32-bit integers."""
+    special = struct.pack("<I", encoding(path).n_vocab)
+    ids = [token_ids(path, part) for part in text.split(SPECIAL)]
+    return special.join(struct.pack(f"<{len(i)}I", *i) for i in ids)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -76,11 +45,10 @@ def token_pieces(docs: DataFrame, path: str, capacity: int) -> DataFrame:
     """Pieces of every document's tokens with the closing id 0; a null text counts as empty."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(path)
         for b in batches:
             rows = []
             for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
-                ids = tokens.encode(text or "") + END_OF_TEXT
+                ids = token_bytes(path, text or "") + END_OF_TEXT
                 rows += [(doc, i, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]))
                          for i, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
             columns = zip(*rows, strict=True) if rows else [[]] * 5

@@ -86,7 +86,7 @@ def test_a_million_blanks_are_encoded(run):
     text = "before" + run * 1_000_000 + "after the gap"
     encoder, ids = byte_pairs.TreeEncoder(path), token_ids(path, text)
     assert encoder.encode(text).tolist() == ids and encoder.decode(np.array(ids)) == text.encode()
-    assert np.frombuffer(packing.TokenBytes(path).encode(text), "<u4").tolist() == ids
+    assert np.frombuffer(packing.token_bytes(path, text), "<u4").tolist() == ids
     # a shorter run shows that the ids are those of the split pattern
     short = "before" + run * 50_000 + "after the gap"
     assert token_ids(path, short) == encoding(path).encode_ordinary(short)
@@ -95,6 +95,6 @@ def test_a_million_blanks_are_encoded(run):
 def test_packing_reads_special_text_as_the_tokenizer_does():
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
-    tokens = packing.TokenBytes(vocabulary_path(ENGLISH_RANKS))
+    path = vocabulary_path(ENGLISH_RANKS)
     for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a \n<|endoftext|>  b", "<|endoftext"):
-        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packing.token_bytes(path, text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
