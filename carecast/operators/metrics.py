@@ -2,7 +2,7 @@
 
 Ranking metrics (ROC AUC, average precision) need cumulative counts over scores
 sorted from high to low.  Rows are first reduced to one row per distinct score;
-scores are then cut into equal-width buckets per group, bucket totals give each
+scores are then cut into ranges of equal counts, bucket totals give each
 bucket's offset (a table of at most groups x buckets rows), and running sums are
 taken only inside a bucket.  No step holds a whole group in one task.
 """
@@ -12,44 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 1024
+from carecast.session import stored
 
 
 def _div(num, den):
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))
 
 
-def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
-    """Per group and distinct score: ``pos``, ``neg``, cumulative ``tp`` and ``fp``
-    at threshold ``>= score``, and the group totals ``P`` and ``N``."""
-    by = list(by)
+def score_buckets(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
+    """``pos`` and ``neg`` per group and distinct score, dealt by falling score into ``_bucket``s.
+
+    Buckets are ranges with about equally many scores, also where scores crowd together.
+    """
     y = F.col(label)
     per_score = (scored.where(F.col(score).isNotNull() & y.isNotNull())
                  .groupBy(*by, F.col(score).alias("score"))
                  .agg(F.sum((y == 1).cast("long")).alias("pos"),
                       F.sum((y != 1).cast("long")).alias("neg")))
-    stats = (per_score.groupBy(*by)
-             .agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-                  F.sum("pos").alias("P"), F.sum("neg").alias("N")))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(
-        F.floor((F.col("_hi") - F.col("score")) / width * SCORE_BUCKETS),
-        F.lit(SCORE_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    if by:
-        bucketed = per_score.join(F.broadcast(stats), by, "inner")  # one row per group
-    else:
-        # one overall group: its bounds and totals are scalar subqueries, not a join
-        bucketed = per_score.withColumns({c: stats.select(c).scalar() for c in ("_lo", "_hi", "P", "N")})
-    bucketed = bucketed.withColumn("_bucket", bucket)
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    # offsets run over at most SCORE_BUCKETS rows per group
-    before = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket",
-                            F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_before"),
-                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_before"))
+    # stored, so that a score stays in its bucket when a task runs again
+    return stored(per_score.repartitionByRange(*by, F.desc("score")).withColumn("_bucket", F.spark_partition_id()),
+                  "score-counts")
+
+
+def score_curve(scored: DataFrame, label: str, score: str, by=()) -> DataFrame:
+    """Per group and distinct score: ``pos``, ``neg``, cumulative ``tp`` and ``fp``
+    at threshold ``>= score``, and the group totals ``P`` and ``N``."""
+    by = list(by)
+    bucketed = score_buckets(scored, label, score, by)
+    # one row per group and bucket
+    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+               .select(*by, "_bucket", F.sum("_bp").over(group).alias("P"), F.sum("_bn").over(group).alias("N"),
+                       F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_before"),
+                       F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_before")))
     inside = (Window.partitionBy(*by, "_bucket").orderBy(F.col("score").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bucketed.join(F.broadcast(offsets), by + ["_bucket"], "inner")
+    return (bucketed.join(offsets, by + ["_bucket"], "inner")
             .select(*by, "score", "pos", "neg", "P", "N",
                     (F.col("_pos_before") + F.sum("pos").over(inside)).alias("tp"),
                     (F.col("_neg_before") + F.sum("neg").over(inside)).alias("fp")))
