@@ -3,9 +3,12 @@ reported, trends in vital signs, strict week labels and drift of the model featu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carecast.functions.calendar import elapsed_days, week_start
 from carecast.functions.claims import claim_cost, normalize_claim_type
 from carecast.operators import claims as claim_ops
 from carecast.operators import drift, exposure
@@ -75,6 +78,68 @@ def facility_exposure_report(spark: SparkSession, source_dir: str, first=stay_op
                           "cost_per_day": F.col("claim_cost") / days}))
 
 
+def lost_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What becomes of every vitals row and incident report on its way into the labelled panel.
+
+    The first fate that applies counts: a failed entry check, a week outside the window, no stay
+    that week, a week at the edge of the resident's time in care (the latest has no target yet, and
+    incidents of the earliest are no week's target), or kept.
+    """
+    by_resident = Window.partitionBy("resident_id")
+    weeks = (resident_week_spine(spark, source_dir).select("resident_id", "week_start").distinct()
+             .withColumns({"first_week": F.min("week_start").over(by_resident), "last_week": F.max("week_start").over(by_resident)}))
+
+    def fates(status: DataFrame, source: str, at: str, edge: str) -> DataFrame:
+        rows = status.select("resident_id", "facility_id", "reason", week_start(at).alias("week_start"))
+        inside = F.col("week_start").between(F.lit(stay_ops.WINDOW_START), F.lit(stay_ops.WINDOW_END))
+        fate = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(~inside, "outside_window")
+                .when(F.col(edge).isNull(), "no_stay").when(F.col("week_start") == F.col(edge), "edge_week").otherwise("kept"))
+        return (rows.join(weeks, ["resident_id", "week_start"], "left")
+                .groupBy(F.lit(source).alias("source"), "facility_id", fate.alias("fate"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("resident_id").alias("residents")))
+
+    return fates(vital_ops.vital_value_status(load_table(spark, source_dir, "vitals")), "vitals", "measured_at",
+                 "last_week").unionByName(
+        fates(claim_ops.incident_status(load_table(spark, source_dir, "incidents")), "incidents", "occurred_at", "first_week"))
+
+
+def return_to_hospital_curve(spark: SparkSession, source_dir: str, first=stay_ops.WINDOW_START,
+                             end=dt.date(2024, 12, 31)) -> DataFrame:
+    """Share of each facility's new residents not yet returned to hospital, by days since admission.
+
+    Stays that begin from ``first`` to before ``end`` are watched until they end or ``end`` comes.
+    Those that leave early count only while watched.
+    """
+    midnight = F.lit(end).cast("timestamp_ntz")
+    stays = (stay_ops.stay_windows(load_table(spark, source_dir, "residents"))
+             .select("resident_id", "facility_id", "admission_date", "end_date").distinct()
+             .where((F.col("admission_date") >= F.lit(first).cast("timestamp_ntz")) & (F.col("admission_date") < midnight))
+             .withColumn("watched", F.least("end_date", midnight)))
+    events = [load_table(spark, source_dir, t).select("resident_id", F.col("facility_id").alias("at"), "effective_date")
+              for t in ("hospital_admissions", "hospital_transfers")]
+    same_place = F.col("facility_id").isNull() | F.col("at").isNull() | (F.col("facility_id") == F.col("at"))
+    returns = (stays.join(events[0].union(events[1]).distinct(), "resident_id")
+               .where(same_place & F.col("effective_date").between(F.col("admission_date"), F.col("watched")))
+               .groupBy("resident_id", "facility_id", "admission_date", "end_date").agg(F.min("effective_date").alias("back")))
+    # facilities may be null, so returns are stacked on their stays instead of joined
+    whole = ["resident_id", "facility_id", "admission_date", "end_date"]
+    ends = stays.unionByName(returns, allowMissingColumns=True).groupBy(*whole).agg(
+        F.max("watched").alias("watched"), F.max("back").alias("back"))
+    length = elapsed_days("admission_date", F.coalesce("back", "watched")).cast("int")
+    days = (ends.groupBy("facility_id", length.alias("day"))
+            .agg(F.count(F.lit(1)).alias("stays"), F.count("back").alias("returns")))
+    start = days.select("facility_id").distinct().select("facility_id", F.lit(0).alias("day"), F.lit(0).alias("stays"),
+                                                         F.lit(0).alias("returns"))
+    # at most one row per facility and day of the window
+    days = days.unionByName(start).groupBy("facility_id", "day").agg(F.sum("stays").alias("stays"), F.sum("returns").alias("returns"))
+    by_day = Window.partitionBy("facility_id").orderBy("day")
+    later = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = days.withColumn("at_risk", F.sum("stays").over(later))
+    return (at_risk.withColumn("share_not_returned", F.product(1 - F.col("returns") / F.col("at_risk")).over(so_far))
+            .where("day = 0 or returns > 0").select("facility_id", "day", "at_risk", "returns", "share_not_returned"))
+
+
 def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the numeric model features of later weeks still look as they did in training."""
     panel = fx.with_split(stored(panel_frame(spark, source_dir), "panel"))
@@ -152,3 +217,40 @@ LEFT JOIN adm a ON a.month_start = k.month_start AND a.facility_id IS NOT DISTIN
 LEFT JOIN dep p ON p.month_start = k.month_start AND p.facility_id IS NOT DISTINCT FROM k.facility_id
 LEFT JOIN inc i ON i.month_start = k.month_start AND i.facility_id IS NOT DISTINCT FROM k.facility_id
 """
+
+LOST_RECORD_REPORT_SQL = f"""
+WITH {q.SPINE_CTE},
+w AS (SELECT DISTINCT resident_id, week_start, min(week_start) OVER r AS first_week, max(week_start) OVER r AS last_week
+      FROM spine WINDOW r AS (PARTITION BY resident_id)),
+v AS (SELECT 'vitals' AS source, v.facility_id, v.resident_id,
+        CASE WHEN v.resident_id IS NULL THEN 'missing_resident' WHEN measured_at IS NULL THEN 'missing_time'
+             WHEN vital_type IS NULL THEN 'missing_type' WHEN {q.num('value')} IS NULL THEN 'bad_value'
+             WHEN {q.week('measured_at')} NOT BETWEEN DATE '2023-10-01' AND DATE '2024-12-30' THEN 'outside_window'
+             WHEN w.week_start IS NULL THEN 'no_stay' WHEN w.week_start = last_week THEN 'edge_week' ELSE 'kept' END AS fate
+      FROM vitals v LEFT JOIN w ON w.resident_id = v.resident_id AND w.week_start = {q.week('measured_at')}),
+i AS (SELECT 'incidents' AS source, i.facility_id, i.resident_id,
+        CASE WHEN incident_id IS NULL THEN 'missing_id' WHEN i.resident_id IS NULL THEN 'missing_resident'
+             WHEN occurred_at IS NULL THEN 'missing_time'
+             WHEN {q.week('occurred_at')} NOT BETWEEN DATE '2023-10-01' AND DATE '2024-12-30' THEN 'outside_window'
+             WHEN w.week_start IS NULL THEN 'no_stay' WHEN w.week_start = first_week THEN 'edge_week' ELSE 'kept' END AS fate
+      FROM incidents i LEFT JOIN w ON w.resident_id = i.resident_id AND w.week_start = {q.week('occurred_at')})
+SELECT source, facility_id, fate, count(*) AS rows, count(DISTINCT resident_id) AS residents
+FROM (SELECT * FROM v UNION ALL SELECT * FROM i) GROUP BY ALL
+"""
+
+RETURN_TO_HOSPITAL_CURVE_SQL = f"""
+WITH {q.STAYS_CTE},
+s AS (SELECT DISTINCT resident_id, facility_id, admission_date, end_date, least(end_date, TIMESTAMP '2024-12-31') AS watched
+      FROM stays WHERE admission_date >= TIMESTAMP '2023-10-01' AND admission_date < TIMESTAMP '2024-12-31'),
+e AS (SELECT resident_id, facility_id, effective_date FROM hospital_admissions
+      UNION ALL SELECT resident_id, facility_id, effective_date FROM hospital_transfers),
+b AS (SELECT s.*, (SELECT min(effective_date) FROM e WHERE e.resident_id = s.resident_id
+                   AND (e.facility_id IS NULL OR s.facility_id IS NULL OR e.facility_id = s.facility_id)
+                   AND effective_date BETWEEN s.admission_date AND s.watched) AS back FROM s),
+l AS (SELECT facility_id, back, {q.floor_days('admission_date', 'coalesce(back, watched)')} AS length FROM b),
+d AS (SELECT DISTINCT facility_id, length AS day FROM l WHERE back IS NOT NULL UNION SELECT DISTINCT facility_id, 0 FROM l),
+r AS (SELECT d.facility_id, CAST(day AS INTEGER) AS day, count(*) FILTER (WHERE length >= day) AS at_risk,
+             count(*) FILTER (WHERE length = day AND back IS NOT NULL) AS returns
+      FROM d JOIN l ON l.facility_id IS NOT DISTINCT FROM d.facility_id GROUP BY ALL)
+SELECT *, product(1 - returns / at_risk) OVER (PARTITION BY facility_id ORDER BY day) AS share_not_returned FROM r
+"""

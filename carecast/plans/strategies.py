@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from carecast.functions.claims import RTH_TYPE, claim_cost, normalize_claim_type
 from carecast.operators import costing, metrics
 from carecast.operators.calibration import calibrate
+from carecast.operators.stays import stay_windows
 from carecast.plans import sqlparts as q
 from carecast.sources.tables import load_table, path_exists, read_table, write_table
 
@@ -153,6 +154,30 @@ def intervention_policy_search(spark: SparkSession, source_dir: str, shares=(5,
     return costing.policy_search(predictions(spark, source_dir), metrics.threshold_grid(), shares)
 
 
+def strategy_cost_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Costs and savings of each strategy per facility, to see where a model helps most.
+
+    A week belongs to the facility of the stay that touches it: the latest admission, then the
+    smallest facility. Without a stay the facility is null.
+    """
+    costed = costing.row_costs(predictions(spark, source_dir))
+    stays = stay_windows(load_table(spark, source_dir, "residents")).select(
+        "resident_id", "facility_id", "admission_date", "end_date").distinct()
+    touches = ((F.to_date("admission_date") <= F.date_add("week_start", 6)) & (F.to_date("end_date") >= F.col("week_start")))
+    latest = Window.partitionBy("resident_id", "week_start").orderBy(F.desc("admission_date"), F.col("facility_id").asc_nulls_last())
+    places = (costed.select("resident_id", "week_start").distinct().join(stays, "resident_id").where(touches)
+              .withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("resident_id", "week_start", "facility_id"))
+    base, cost = F.col("baseline_do_nothing_cost"), F.col("strategy_cost")
+    savings = F.round(base - cost, 2)
+    return (costed.join(places, ["resident_id", "week_start"], "left").groupBy("split", "facility_id", "strategy")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("y_claim_true").cast("long").alias("claim_rows"),
+                 F.sum("y_claim_pred").cast("long").alias("predicted_claim_rows"),
+                 F.count(F.when(F.col("mitigated"), 1)).alias("mitigated_claim_rows"),
+                 costing.cents(F.col("actual_cost")).alias("baseline_do_nothing_cost"),
+                 costing.cents(cost).alias("strategy_cost"))
+            .withColumns({"savings_vs_do_nothing": savings, "savings_pct_vs_do_nothing": F.when(base != 0, savings / base)}))
+
+
 def calibrated_claim_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test-week claim scores as probabilities that match the claim rates of validation weeks."""
     pred = predictions(spark, source_dir)
@@ -420,3 +445,22 @@ r AS (SELECT strategy, rule, setting,
       FROM t WHERE split = 'val')
 SELECT t.*, round(baseline_cost - policy_cost, 2) AS savings, val_rank FROM t LEFT JOIN r USING (strategy, rule, setting)
 """
+
+STRATEGY_COST_BY_FACILITY_SQL = f"""
+WITH {ROW_COSTS_CTE},
+{q.STAYS_CTE},
+f AS (SELECT resident_id, week_start, facility_id FROM (
+        SELECT k.resident_id, k.week_start, s.facility_id,
+               row_number() OVER (PARTITION BY k.resident_id, k.week_start
+                                  ORDER BY s.admission_date DESC, s.facility_id ASC NULLS LAST) AS r
+        FROM (SELECT DISTINCT resident_id, week_start FROM costed) k JOIN stays s ON s.resident_id = k.resident_id
+         AND s.admission_date::DATE <= k.week_start + 6 AND s.end_date::DATE >= k.week_start) WHERE r = 1),
+t AS (SELECT split, facility_id, strategy, count(*) AS rows, CAST(sum(y_claim_true) AS BIGINT) AS claim_rows,
+             CAST(sum(y_claim_pred) AS BIGINT) AS predicted_claim_rows, count(*) FILTER (WHERE mitigated) AS mitigated_claim_rows,
+             round(sum(actual_cost), 2) AS baseline_do_nothing_cost, round(sum(strategy_cost), 2) AS strategy_cost
+      FROM costed LEFT JOIN f USING (resident_id, week_start) GROUP BY ALL)
+SELECT *, round(baseline_do_nothing_cost - strategy_cost, 2) AS savings_vs_do_nothing,
+       CASE WHEN baseline_do_nothing_cost <> 0 THEN round(baseline_do_nothing_cost - strategy_cost, 2) / baseline_do_nothing_cost END
+         AS savings_pct_vs_do_nothing
+FROM t
+"""

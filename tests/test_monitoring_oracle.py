@@ -14,6 +14,9 @@ CASES = [
     (M.vital_trend_features, M.VITAL_TREND_FEATURES_SQL),
     (M.strict_week_targets, M.STRICT_WEEK_TARGETS_SQL),
     (M.facility_exposure_report, M.FACILITY_EXPOSURE_REPORT_SQL),
+    (M.lost_record_report, M.LOST_RECORD_REPORT_SQL),
+    (M.return_to_hospital_curve, M.RETURN_TO_HOSPITAL_CURVE_SQL),
+    (S.strategy_cost_by_facility, S.STRATEGY_COST_BY_FACILITY_SQL),
     (S.intervention_policy_search, S.INTERVENTION_POLICY_SEARCH_SQL),
 ]
 
