@@ -5,6 +5,7 @@ import os
 import pytest
 
 from carecast.plans import monitoring as M
+from carecast.plans import reserves as R
 from carecast.plans import strategies as S
 from tests.compare import assert_same
 from tests.conftest import duck_views
@@ -16,6 +17,8 @@ CASES = [
     (M.facility_exposure_report, M.FACILITY_EXPOSURE_REPORT_SQL),
     (M.lost_record_report, M.LOST_RECORD_REPORT_SQL),
     (M.return_to_hospital_curve, M.RETURN_TO_HOSPITAL_CURVE_SQL),
+    (R.strategy_cost_sensitivity, R.STRATEGY_COST_SENSITIVITY_SQL),
+    (R.late_claim_reserve, R.LATE_CLAIM_RESERVE_SQL),
     (S.strategy_cost_by_facility, S.STRATEGY_COST_BY_FACILITY_SQL),
     (S.intervention_policy_search, S.INTERVENTION_POLICY_SEARCH_SQL),
 ]
