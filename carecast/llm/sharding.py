@@ -58,9 +58,27 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
     return _let(running_xor(F.aggregate(steps, start, rotate)), interleave)
 
 
-def name_cell(value: Column, bits: int = BITS) -> Column:
-    """Cell of a categorical value: equal values share one; null is a value of its own."""
-    return F.pmod(F.xxhash64(value), F.lit(1 << bits)).cast("int")
+def text_cells(df: DataFrame, name: str, bits: int = BITS) -> Column:
+    """Cell of a text by its place in the sorted column; equal texts share one, null comes first.
+
+    Texts are counted, and the running count cuts them into cells of about equal size. A file's
+    smallest and largest text thus say what it can hold. At most one text per cell reaches the
+    Spark driver.
+    """
+    counts = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-counts")
+    parts = counts.groupBy("part").agg(F.sum("rows").alias("n"))
+    starts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"),
+                          F.sum("n").over(Window.partitionBy()).alias("total"))
+    before = F.col("start") + F.sum("rows").over(Window.partitionBy("part").orderBy("value")) - F.col("rows")
+    placed = counts.join(F.broadcast(starts), "part").select("value", "total", before.alias("before"))
+    cuts = (placed.where("value is not null").groupBy(F.expr(f"before * {1 << bits} div total").cast("int").alias("cell"))
+            .agg(F.min("value").alias("first")).orderBy("cell").collect())
+    cell, reached = F.lit(0), 0
+    for cut in cuts:
+        cell += F.when(F.col(name) >= F.lit(cut["first"]), cut["cell"] - reached).otherwise(0)
+        reached = cut["cell"]
+    return cell
 
 
 def quantile_cells(df: DataFrame, name: str, bits: int = BITS) -> Column:
@@ -73,13 +91,15 @@ def quantile_cells(df: DataFrame, name: str, bits: int = BITS) -> Column:
 def cut_into_shards(rows: DataFrame, curve: Column, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row; shard sizes differ by one row at most.
 
-    Rows are range-partitioned along the curve. Rows in one cell are spread by their place
-    in the input, so a cell that holds much of the table still fills many partitions.
+    Rows are range-partitioned along the curve. Rows in one cell are spread by a hash of all
+    their columns, so a cell that holds much of the table still fills many partitions, and the
+    result does not depend on the input's files. Only equal rows go by their place in the input.
     """
-    spread = F.xxhash64(F.monotonically_increasing_id())
     names = rows.columns
-    placed = (rows.select(F.struct(*names).alias("row"), curve.alias("curve"), spread.alias("spread"))
-              .repartitionByRange("curve", "spread").sortWithinPartitions("curve", "spread")
+    order = ["curve", "spread", "source_place"]
+    placed = (rows.select(F.struct(*names).alias("row"), curve.alias("curve"), F.xxhash64(*names).alias("spread"),
+                          F.monotonically_increasing_id().alias("source_place"))
+              .repartitionByRange(*order).sortWithinPartitions(*order).drop("source_place")
               .withColumn("place", F.monotonically_increasing_id()))
     placed = stored(placed, "curve-order")
     # the upper bits of ``place`` number the partition, the lower 33 the row in it
@@ -99,7 +119,7 @@ def document_shards(spark: SparkSession, source_dir: str, shards: int = SHARDS)
     docs = read_table(spark, source_dir, "documents")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
     rows = docs.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                       name_cell(F.col("lang")).alias("lang_cell"), name_cell(F.col("source")).alias("source_cell"))
+                       text_cells(docs, "lang").alias("lang_cell"), text_cells(docs, "source").alias("source_cell"))
     curve = hilbert_index([F.col("lang_cell"), F.col("source_cell"), quantile_cells(rows, "size")])
     return cut_into_shards(rows, curve, shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
