@@ -8,6 +8,8 @@ Examples::
     python -m carecast.cli score /data/out/panel /data/out/model/bundle /data/out/predictions
     python -m carecast.cli score-latest /data/src /data/out/model/bundle /data/out/latest
     python -m carecast.cli triage /data/src /data/out/model/bundle /data/out/triage
+    python -m carecast.cli forecast /data/src /data/out/forecast
+    python -m carecast.cli reasons /data/src /data/out/reasons
     python -m carecast.cli compare /data/out/panel /data/out/compare
     python -m carecast.cli cost /data/out/compare /data/out/cost_summary
 """
@@ -56,6 +58,12 @@ def main(argv=None) -> None:
         p.add_argument("bundle_path")
         p.add_argument("out_path")
 
+    for name, text in (("forecast", "expected claims and costs per facility for the coming week, beside earlier ones"),
+                       ("reasons", "triage lists with the reasons for each score, from a newly trained model")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("source_dir")
+        p.add_argument("out_path")
+
     p = sub.add_parser("strategies", help="train the claim strategies on a panel, price them on later weeks")
     p.add_argument("panel_path")
     p.add_argument("out_dir")
@@ -90,6 +98,12 @@ def main(argv=None) -> None:
     elif args.command == "triage":
         from carecast.plans.decisions import triage_job
         triage_job(spark, args.source_dir, args.bundle_path, args.out_path)
+    elif args.command == "forecast":
+        from carecast.plans.outlook import facility_claim_forecast
+        facility_claim_forecast(spark, args.source_dir, args.out_path)
+    elif args.command == "reasons":
+        from carecast.plans.outlook import claim_score_reasons
+        claim_score_reasons(spark, args.source_dir, args.out_path)
     elif args.command == "strategies":
         from carecast.plans.decisions import strategy_cost_run
         from carecast.plans.modeling import model_data_from_table
