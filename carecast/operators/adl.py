@@ -31,20 +31,16 @@ def daily_assessments(adl: DataFrame) -> DataFrame:
                  F.max((done == 0).cast("double")).alias("status_non_complete_flag")))
 
 
-def pivot_assessments(daily: DataFrame, pairs) -> DataFrame:
-    """One row per resident and day; a column ``{metric}__{activity}__{category}``
-    for each metric and each (activity, category) pair in ``pairs``.  A single
-    conditional aggregation replaces one pivot per metric and their outer joins."""
-    aggs = []
-    for activity, category in pairs:
-        hit = (F.col("activity") == activity) & (F.col("category") == category)
-        for m in METRICS:
-            aggs.append(F.first(F.when(hit, F.col(m)), ignorenulls=True).alias(f"{m}__{activity}__{category}"))
-    return daily.groupBy("resident_id", "day").agg(*aggs)
-
-
-def weekly_assessments(wide: DataFrame) -> DataFrame:
-    """Weekly mean of every pivoted column (the flag becomes a share of days)."""
-    cols = [c for c in wide.columns if c not in ("resident_id", "day")]
-    return (wide.groupBy("resident_id", week_start("day").alias("week_start"))
-            .agg(*[F.avg(F.col(f"`{c}`")).alias(c) for c in cols]))
+def weekly_assessments(daily: DataFrame, pairs) -> DataFrame:
+    """Weekly mean of each daily metric (the flag becomes a share of days): one row per resident and
+    week, with a column ``{metric}__{activity}__{category}`` for each (activity, category) in ``pairs``.
+
+    Rows stay narrow until the last step, so that no task holds wide, mostly empty rows.
+    """
+    weekly = (daily.groupBy("resident_id", week_start("day").alias("week_start"), "activity", "category")
+              .agg(*[F.avg(m).alias(m) for m in METRICS]))
+    entry = F.struct(F.struct("activity", "category"), F.struct(*METRICS))
+    found = weekly.groupBy("resident_id", "week_start").agg(F.map_from_entries(F.collect_list(entry)).alias("_found"))
+    return found.select("resident_id", "week_start", *[
+        F.col("_found")[F.struct(F.lit(activity).alias("activity"), F.lit(category).alias("category"))][m]
+        .alias(f"{m}__{activity}__{category}") for activity, category in pairs for m in METRICS])

@@ -27,7 +27,7 @@ def weekly_adl_features(spark: SparkSession, source_dir: str) -> DataFrame:
     activity and category (pairs are discovered with one small distinct query)."""
     daily = adl.daily_assessments(load_table(spark, source_dir, "adl_responses"))
     pairs = sorted((r[0], r[1]) for r in daily.select("activity", "category").distinct().collect())
-    return adl.weekly_assessments(adl.pivot_assessments(daily, pairs))
+    return adl.weekly_assessments(daily, pairs)
 
 
 def adl_panel_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Assessment and lookup jobs agree with their reference SQL."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from carecast.operators import adl
 from carecast.plans import assessments as A
 from tests.compare import assert_same
 from tests.conftest import duck_views
@@ -36,3 +38,19 @@ def test_adl_panel_features_keep_panel_rows(spark, sf_dir):
     joined = A.adl_panel_features(spark, sf_dir)
     assert joined.count() == build_weekly_panel(spark, sf_dir).count()
     assert any(c.startswith("response_mean__") for c in joined.columns)
+
+
+def test_weekly_assessments_stay_narrow_and_keep_every_mean(spark, capsys):
+    pairs = [(f"act.{i}", "self") for i in range(12)]
+    # made up for the test: two days of one week, the second without a response for the first activity
+    rows = [("r", dt.date(2024, 1, day), a, c, None if day == 3 and i == 0 else float(i + day), 0.0, 1.0, float(day == 3))
+            for day in (2, 3) for i, (a, c) in enumerate(pairs)]
+    daily = spark.createDataFrame(rows, "resident_id string, day date, activity string, category string, response_mean double, "
+                                        "adl_change_mean double, status_complete_rate double, status_non_complete_flag double")
+    wide = adl.weekly_assessments(daily, pairs)
+    capsys.readouterr()
+    wide.explain()
+    assert capsys.readouterr().out.count("partial_") == len(adl.METRICS) + 1  # no aggregate per pair
+    (row,) = wide.collect()
+    assert [row[f"response_mean__{a}__{c}"] for a, c in pairs] == [2.0] + [i + 2.5 for i in range(1, 12)]
+    assert row["status_non_complete_flag__act.0__self"] == 0.5
