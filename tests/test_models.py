@@ -46,6 +46,27 @@ def test_logit_matches_numpy(spark):
     assert np.allclose(got, beta, atol=2e-3)
 
 
+def test_type_logit_with_rare_types_needs_few_steps(spark):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(604, 1))
+    X = np.hstack([base, *[base + 0.01 * rng.normal(size=(604, 1)) for _ in range(3)], 50 * rng.normal(size=(604, 4))])
+    y = np.append(np.digitize(base[:600, 0] + rng.normal(size=600), [-0.5, 0.5]), [3, 4, 5, 6])
+    labels = [str(k) for k in range(7)]
+    df = spark.createDataFrame([(Vectors.dense(x.tolist()), labels[t]) for x, t in zip(X, y)],
+                               _schema((TYPE_TARGET, T.StringType()))).coalesce(1)
+    weight = len(y) / (7 * np.bincount(y))[y]
+
+    def loss(max_iter):
+        model = models.fit_type_logit(df, TYPE_TARGET, labels, max_iter=max_iter)
+        B = model.coefficientMatrix.toArray()
+        Z = X @ B.T + model.interceptVector.toArray()
+        top = Z.max(axis=1)
+        chances = np.log(np.exp(Z - top[:, None]).sum(axis=1)) + top - Z[np.arange(len(y)), y]
+        return weight @ chances + (B ** 2).sum() / 2
+
+    assert loss(40) < loss(3000) + 0.1
+
+
 def test_boosted_and_forest_beat_chance_on_planted_signal(spark):
     rng = np.random.default_rng(3)
     X = rng.normal(size=(400, 2))
