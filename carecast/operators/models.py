@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecast.operators import multinomial
+from carecast.operators import forest, multinomial
 from carecast.operators.features import balanced_weights, class_counts, prior_table, weight_column
 
 SEED = 42
@@ -126,7 +126,13 @@ def fit_type_boosted(train_pos: DataFrame, label: str, labels, rounds: int = 500
 
 
 def fit_forest(train: DataFrame, label: str, labels, trees: int, depth: int = 10, seed: int = SEED):
-    """Random forest with balanced class weights, over ``labels`` in code-point order."""
+    """Random forest with balanced class weights, over ``labels`` in code-point order.
+
+    Spark ML's forest sums a number per class for every node, too much for hundreds of thousands of nodes
+    and many classes; it serves for two.
+    """
+    if len(labels) > 2:
+        return forest.fit(label_index(train, label, labels), LABEL, len(labels), trees, depth, seed)
     counts = [(lab, c) for lab, c in class_counts(train, label) if lab in set(labels)]
     data = _with_weights(label_index(train, label, labels), label, counts)
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, numTrees=trees,
@@ -142,7 +148,7 @@ def claim_probability(model, df: DataFrame, out: str = "p_claim") -> DataFrame:
 
 def type_probabilities(model, df: DataFrame, n_labels: int, out: str = "p_type") -> DataFrame:
     """Add the class-probability array of a multiclass model (padded to ``n_labels``)."""
-    if isinstance(model, TypeBoosted):
+    if isinstance(model, (TypeBoosted, forest.Forest)):
         return model.probabilities(df, out)
     scored = model.transform(df).withColumn(out, vector_to_array("_prob")).drop("_prob", "_raw", "_pred")
     size = F.size(F.col(out))

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from carecast.operators import metrics, models
+from carecast.operators import forest, metrics, models
 from carecast.operators.panel import TARGET, TYPE_TARGET
 from carecast.plans import bundle as bundles
 from carecast.plans import modeling
@@ -97,6 +97,39 @@ def test_type_models_probabilities_sum_to_one(spark):
         assert np.mean([r.pred == r[TYPE_TARGET] for r in rows]) > 0.6
 
 
+def _many_types(spark, rows=1500, types=40):
+    """Rows whose type follows from their first two features, and the types."""
+    rng = np.random.default_rng(13)
+    X = rng.normal(size=(rows, 12))
+    y = np.digitize(X[:, 0], np.linspace(-1.2, 1.2, types // 2 - 1)) * 2 + (X[:, 1] > 0)
+    labels = [f"type {k:02}" for k in range(types)]
+    return spark.createDataFrame([(Vectors.dense(x.tolist()), labels[t]) for x, t in zip(X, y)],
+                                 _schema((TYPE_TARGET, T.StringType()))).repartition(3).localCheckpoint(), labels
+
+
+def test_forest_of_many_types_takes_as_many_jobs_for_more_trees(spark):
+    df, labels = _many_types(spark)
+
+    def jobs(trees):
+        spark.sparkContext.setJobGroup(f"forest-{trees}", "count jobs")
+        models.fit_forest(df, TYPE_TARGET, labels, trees=trees)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{trees}"))
+
+    assert 0 < jobs(150) == jobs(3)
+
+
+def test_forest_splits_large_nodes_over_tasks_as_small_ones_within(spark):
+    df, labels = _many_types(spark)
+    indexed = models.label_index(df, TYPE_TARGET, labels)
+    right = {}
+    for branch_rows in (100, 10_000):
+        model = forest.fit(indexed, models.LABEL, len(labels), trees=30, depth=10, seed=1, branch_rows=branch_rows)
+        best, _ = models.argmax_label("p_type", labels)
+        right[branch_rows] = model.probabilities(df, "p_type").where(best == F.col(TYPE_TARGET)).count() / df.count()
+    assert min(right.values()) > 0.8 and abs(right[100] - right[10_000]) < 0.05
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sf_dir):
     md = modeling.model_data(spark, sf_dir)
