@@ -80,6 +80,26 @@ def test_boosted_and_forest_beat_chance_on_planted_signal(spark):
         assert auc > 0.9
 
 
+def test_boosting_takes_one_job_per_level_of_a_tree(spark):
+    rng = np.random.default_rng(17)
+    X = np.column_stack([rng.normal(size=(400, 2)), np.eye(4)[rng.integers(0, 4, 400)]])
+    flags = X[:, 2] + X[:, 4]
+    y = ((X[:, 0] > 0.3) ^ (flags > 0)).astype(int)
+    df = spark.createDataFrame([(Vectors.dense(x.tolist()), int(t)) for x, t in zip(X, y)],
+                               _schema((TARGET, T.IntegerType()))).repartition(3).localCheckpoint()
+
+    def fitted(rounds):
+        spark.sparkContext.setJobGroup(f"boosting-{rounds}", "count jobs")
+        model = models.fit_claim_boosted(df, TARGET, rounds=rounds, depth=3, rate=0.3)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return model, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{rounds}"))
+
+    (_, few), (model, many) = fitted(2), fitted(12)
+    assert 0 < many - few <= 10 * 3
+    scored = models.claim_probability(model, df).select(TARGET, "p_claim").collect()
+    assert np.mean([(r.p_claim > 0.5) == r[TARGET] for r in scored]) > 0.95
+
+
 def test_type_models_probabilities_sum_to_one(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(size=(300, 2))
