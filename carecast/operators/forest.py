@@ -1,7 +1,7 @@
-"""Random forest for many classes.
+"""Random forest for two or more classes.
 
-A node's split table has a number for every feature, bin and class. With many classes the tables of
-deep nodes outgrow the rows they count, so only large nodes are split by tables summed over all tasks.
+A node's split table has a number for every feature, bin and class. In deep trees these tables
+outgrow the rows they count, so only large nodes are split by tables summed over all tasks.
 The rows of a smaller node meet in one task, which grows the rest of that branch.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carecast.session import checkpointed
 
 BINS = 32
-BRANCH_ROWS = 50_000  # drawn rows of a node that one task may hold
+BRANCH_ROWS = 200_000  # drawn rows of a node that one task may hold
 
 
 def _binned(x: np.ndarray, cuts) -> np.ndarray:
@@ -52,9 +52,9 @@ def _reached(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarr
 
 def _table(bins, label, draws, features, classes: int) -> np.ndarray:
     """Drawn rows by feature, bin and class."""
-    cell = (np.arange(len(features)) * (BINS + 1) + bins[:, features]) * classes + label[:, None]
-    size = len(features) * (BINS + 1) * classes
-    return np.bincount(cell.ravel(), np.repeat(draws, len(features)), size).reshape(len(features), BINS + 1, classes)
+    size = (BINS + 1) * classes
+    counts = [np.bincount(bins[:, f].astype(np.intp) * classes + label, draws, size) for f in features]
+    return np.array(counts).reshape(len(features), BINS + 1, classes)
 
 
 def _split(table: np.ndarray, weights: np.ndarray):

@@ -8,7 +8,7 @@ only coefficients, trees and class lists reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,26 +81,17 @@ def fit_type_boosted(train_pos: DataFrame, label: str, labels, rounds: int = 500
     return boosting.fit(label_index(train_pos, label, labels), LABEL, rounds, depth, rate, sample, seed, len(labels))
 
 
-def fit_forest(train: DataFrame, label: str, labels, trees: int, depth: int = 10, seed: int = SEED):
-    """Random forest with balanced class weights, over ``labels`` in code-point order.
-
-    Spark ML's forest sums a number per class for every node, too much for hundreds of thousands of nodes
-    and many classes; it serves for two.
-    """
-    if len(labels) > 2:
-        return forest.fit(label_index(train, label, labels), LABEL, len(labels), trees, depth, seed)
-    counts = [(lab, c) for lab, c in class_counts(train, label) if lab in set(labels)]
-    data = _with_weights(label_index(train, label, labels), label, counts)
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, numTrees=trees,
-                                maxDepth=depth, seed=seed, probabilityCol="_prob",
-                                rawPredictionCol="_raw", predictionCol="_pred")
-    return rf.fit(data)
+def fit_forest(train: DataFrame, label: str, labels, trees: int, depth: int = 10, seed: int = SEED) -> forest.Forest:
+    """Random forest over ``labels`` in code-point order, with classes balanced in each tree's draw."""
+    return forest.fit(label_index(train, label, labels), LABEL, len(labels), trees, depth, seed)
 
 
 def claim_probability(model, df: DataFrame, out: str = "p_claim") -> DataFrame:
     """Add the positive-class probability of a binary model."""
     if isinstance(model, boosting.Boosted):
         return model.probability(df, out)
+    if isinstance(model, forest.Forest):
+        return model.probabilities(df, out).withColumn(out, F.col(out)[1])
     return model.transform(df).withColumn(out, vector_to_array("_prob")[1]).drop("_prob", "_raw", "_pred")
 
 

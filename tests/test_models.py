@@ -139,6 +139,21 @@ def test_forest_of_many_types_takes_as_many_jobs_for_more_trees(spark):
     assert 0 < jobs(150) == jobs(3)
 
 
+def test_claim_forest_takes_as_many_jobs_for_deeper_trees(spark):
+    rng = np.random.default_rng(23)
+    X = rng.normal(size=(600, 6))
+    df = spark.createDataFrame([(Vectors.dense(x.tolist()), int(t)) for x, t in zip(X, X[:, 0] * X[:, 1] > 0)],
+                               _schema((TARGET, T.IntegerType()))).repartition(3).localCheckpoint()
+
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"claim-forest-{depth}", "count jobs")
+        models.fit_forest(df, TARGET, ["0", "1"], trees=20, depth=depth)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"claim-forest-{depth}"))
+
+    assert 0 < jobs(9) == jobs(3)
+
+
 def test_forest_splits_large_nodes_over_tasks_as_small_ones_within(spark):
     df, labels = _many_types(spark)
     indexed = models.label_index(df, TYPE_TARGET, labels)
